@@ -7,9 +7,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _canonical(values: pd.Series) -> pd.Series:
     return values.map(
         lambda v: None if v is None else unicodedata.normalize("NFC", v.strip()).lower(),

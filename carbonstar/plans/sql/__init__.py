@@ -25,7 +25,12 @@ def available() -> list[str]:
     )
 
 
+def over_typed_star(body: str) -> str:
+    """A SELECT over the typed tables, made into a complete statement."""
+    body = body.strip().rstrip(";").replace("{LISTED_OFFICES}", LISTED_OFFICES_SQL)
+    return f"{_read('typed_star').strip()}\nSELECT * FROM (\n{body}\n) AS result"
+
+
 def reference_sql(name: str) -> str:
     """The complete statement for one report: typed tables, then the report."""
-    body = _read(name).strip().rstrip(";").replace("{LISTED_OFFICES}", LISTED_OFFICES_SQL)
-    return f"{_read('typed_star').strip()}\nSELECT * FROM (\n{body}\n) AS result"
+    return over_typed_star(_read(name))

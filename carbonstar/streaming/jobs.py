@@ -152,8 +152,10 @@ def stream_arrivals_weekly(
 
 # -------------------------------------------------------- appending sinks --
 
-def _day_index(ts: str = "recorded_at"):
-    return F.floor(micros(ts) / F.lit(MICROS_PER_DAY)).cast("int")
+def _month_index(ts: str = "recorded_at"):
+    """yyyyMM of a timestamp in UTC, whatever the session time zone."""
+    day = F.date_from_unix_date(F.floor(micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return (F.year(day) * 100 + F.month(day)).cast("int")
 
 
 def stream_fact_dedup(
@@ -161,28 +163,28 @@ def stream_fact_dedup(
 ) -> DataFrame:
     """Append each distinct fact row once, however far apart its copies arrive.
 
-    Copies agree on recorded_at, so the output is partitioned by its day and
-    a batch compares its rows only with the stored rows of the same days
-    (a semi-join that prunes partitions); no per-row state is kept.
+    Copies agree on recorded_at, so the output is partitioned by its month
+    and a batch compares its rows only with the stored rows of the same
+    months (a semi-join that prunes partitions); no per-row state is kept.
     """
     path = f"{out_dir}/distinct_facts"
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates().withColumn("day", _day_index())
+        rows = batch.dropDuplicates().withColumn("month", _month_index())
         stored = _read_or_none(spark, path)
         if stored is not None:
-            days = rows.select("day").distinct()
-            earlier = stored.where(F.col("batch") < batch_id).join(days, "day", "left_semi")
-            same = None
+            months = rows.select("month").distinct()
+            earlier = stored.where(F.col("batch") < batch_id).join(months, "month", "left_semi")
+            same = rows["month"] == earlier["month"]
             for c in FACT_COLUMNS:
-                cond = rows[c].eqNullSafe(earlier[c])
-                same = cond if same is None else same & cond
-            rows = rows.join(earlier, same & (rows["day"] == earlier["day"]), "left_anti")
+                same = same & rows[c].eqNullSafe(earlier[c])
+            rows = rows.join(earlier, same, "left_anti")
         (
             rows.withColumn("batch", F.lit(batch_id))
+            .repartition("month")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "batch")
+            .partitionBy("month", "batch")
             .parquet(path)
         )
 
