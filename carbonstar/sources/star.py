@@ -40,6 +40,11 @@ RAW_TYPES = {
 TABLES = tuple(RAW_COLUMNS)
 
 
+def raw_schema(name: str) -> str:
+    """DDL schema of a raw table: keys, distances and timestamps typed, the rest text."""
+    return ", ".join(f"{c} {RAW_TYPES.get(c, 'string')}" for c in RAW_COLUMNS[name])
+
+
 @dataclass(frozen=True)
 class RawStar:
     """The five raw tables, columns selected by name."""
@@ -111,7 +116,10 @@ def read_raw_star(
         if refresh:
             spark.catalog.refreshByPath(path)
         if fmt == "parquet":
-            tables[name] = select_raw(spark.read.parquet(path), name, typed_keys=False)
+            # A declared schema is bound to Parquet columns by name; it spares
+            # the footer reads of schema inference on every load.
+            reader = spark.read.schema(raw_schema(name))
+            tables[name] = select_raw(reader.parquet(path), name, typed_keys=False)
         elif fmt == "csv":
             tables[name] = select_raw(read_text_table(spark, path), name, typed_keys=True)
         else:
