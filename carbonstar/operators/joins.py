@@ -74,3 +74,15 @@ def per_person_by_kind(facts: DataFrame) -> DataFrame:
         F.count(F.when(m, F.lit(1))).alias("mission_rows"),
         F.count(F.when(e, F.lit(1))).alias("equipment_rows"),
     )
+
+
+def per_person_day(facts: DataFrame) -> DataFrame:
+    """Per employee, day and kind: fact rows and exact kg sum.
+
+    Reports by office and period aggregate to this grain before joining
+    personnel, so an employee with a huge share of the facts reaches the join
+    as at most one row per day and kind.
+    """
+    return facts.where(F.col("person_id").isNotNull()).groupBy("person_id", "date_id", "kind").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("kg_co2e").alias("kg")
+    )

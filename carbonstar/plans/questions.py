@@ -166,9 +166,10 @@ def office_totals(
     cond = _kind_filter(selector)
     facts = star.fact if cond is None else star.fact.where(cond)
     days = dated_between(star.calendar, start, end).select("date_id")
+    per_person = facts.join(days, "date_id").groupBy("person_id").agg(F.sum("kg_co2e").alias("kg"))
     people = star.personnel.select("person_id", "office")
-    joined = facts.join(days, "date_id").join(people, "person_id")
-    return joined.groupBy("office").agg(sum_tonnes().alias("total_t"))
+    joined = per_person.join(people, "person_id")
+    return joined.groupBy("office").agg(sum_tonnes("kg").alias("total_t"))
 
 
 def office_ranking(
@@ -200,10 +201,13 @@ def period_comparison(
     in_b = d.between(F.lit(b0), F.lit(b1))
     days = star.calendar.where(in_a | in_b).select("date_id", in_a.alias("in_a"), in_b.alias("in_b"))
     people = star.personnel.select("person_id", "office")
-    joined = star.fact.join(days, "date_id").join(people, "person_id")
-    per_office = joined.groupBy("office").agg(
-        sum_tonnes(F.when(F.col("in_a"), F.col("kg_co2e"))).alias("a_t"),
-        sum_tonnes(F.when(F.col("in_b"), F.col("kg_co2e"))).alias("b_t"),
+    per_person = star.fact.join(days, "date_id").groupBy("person_id").agg(
+        F.sum(F.when(F.col("in_a"), F.col("kg_co2e"))).alias("a_kg"),
+        F.sum(F.when(F.col("in_b"), F.col("kg_co2e"))).alias("b_kg"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    per_office = per_person.join(people, "person_id").groupBy("office").agg(
+        sum_tonnes("a_kg").alias("a_t"), sum_tonnes("b_kg").alias("b_t")
     )
     return per_office.withColumn(
         "delta_t", F.coalesce(F.col("b_t"), F.lit(0.0)) - F.coalesce(F.col("a_t"), F.lit(0.0))

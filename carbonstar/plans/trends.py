@@ -21,7 +21,14 @@ from carbonstar.functions.measures import (
     sum_tonnes_where,
     tonnes,
 )
-from carbonstar.operators.joins import known_facts, purchase_facts, trip_facts, with_day, with_equipment
+from carbonstar.operators.joins import (
+    known_facts,
+    per_person_day,
+    purchase_facts,
+    trip_facts,
+    with_day,
+    with_equipment,
+)
 from carbonstar.operators.ranking import leaders
 from carbonstar.operators.selection import kind_is, listed_staff
 from carbonstar.plans.dashboard import equipment_stats
@@ -35,16 +42,19 @@ def _month_index(month: str = "month"):
 
 
 def _dated_by_office(facts: DataFrame, star: Star, staff: DataFrame | None = None) -> DataFrame:
+    """Facts summed per (employee, day, kind), joined to every matching
+    personnel row and to the calendar: columns office, kind, month, year,
+    rows and kg."""
     people = (star.personnel if staff is None else staff).select("person_id", "office")
-    return with_day(facts.join(people, "person_id"), star.calendar)
+    return with_day(per_person_day(facts).join(people, "person_id"), star.calendar)
 
 
 def office_month_emissions(star: Star) -> DataFrame:
     """Monthly trip and equipment tonnes per stored office (null allowed)."""
     rows = _dated_by_office(known_facts(star), star)
     return rows.groupBy("office", "month").agg(
-        sum_tonnes_where(kind_is(MISSION)).alias("mission_t"),
-        sum_tonnes_where(kind_is(EQUIPMENT)).alias("equipment_t"),
+        sum_tonnes_where(kind_is(MISSION), "kg").alias("mission_t"),
+        sum_tonnes_where(kind_is(EQUIPMENT), "kg").alias("equipment_t"),
     )
 
 
@@ -53,7 +63,7 @@ def office_month_totals(star: Star) -> DataFrame:
     (zero-filled), with the exact kg sum `month_kg` for further sums."""
     rows = _dated_by_office(known_facts(star), star)
     return rows.groupBy("office", "month").agg(
-        sum_tonnes_or_zero().alias("month_t"), F.sum("kg_co2e").alias("month_kg")
+        sum_tonnes_or_zero("kg").alias("month_t"), F.sum("kg").alias("month_kg")
     )
 
 
@@ -61,7 +71,7 @@ def office_year_change(star: Star) -> DataFrame:
     """Yearly tonnes per stored office (every kind) and the change from the
     year before (null when that year has no row)."""
     rows = _dated_by_office(star.fact, star)
-    yearly = rows.groupBy("office", "year").agg(sum_tonnes_or_zero().alias("total_t"))
+    yearly = rows.groupBy("office", "year").agg(sum_tonnes_or_zero("kg").alias("total_t"))
     w = Window.partitionBy("office").orderBy("year")
     prev_year = F.lag("year").over(w)
     prev_t = F.when(prev_year == F.col("year") - 1, F.lag("total_t").over(w))
@@ -99,7 +109,7 @@ def monthly_office_rank(star: Star) -> DataFrame:
     """Dense rank of each listed office by monthly tonnes (every kind), with
     its rank in the previous calendar month."""
     rows = _dated_by_office(star.fact, star, listed_staff(star.personnel))
-    monthly = rows.groupBy("office", "month").agg(sum_tonnes_or_zero().alias("month_t"))
+    monthly = rows.groupBy("office", "month").agg(sum_tonnes_or_zero("kg").alias("month_t"))
     ranked = monthly.withColumn(
         "rank", F.dense_rank().over(Window.partitionBy("month").orderBy(F.col("month_t").desc()))
     ).withColumn("_m", _month_index())
@@ -136,10 +146,10 @@ def emissions_cube(star: Star) -> DataFrame:
     """Tonnes and fact rows by (office, kind, year) with subtotals per
     (office, kind), per office and overall; `level` counts the rolled-up
     columns, telling a subtotal from a real null."""
-    rows = _dated_by_office(star.fact, star)
+    rows = _dated_by_office(star.fact, star).withColumnRenamed("rows", "n")
     cube = rows.rollup("office", "kind", F.col("year").cast("int").alias("year")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        sum_tonnes().alias("total_t"),
+        F.sum("n").cast("long").alias("rows"),
+        sum_tonnes("kg").alias("total_t"),
         F.bit_count(F.grouping_id()).cast("int").alias("level"),
     )
     return cube.select("office", "kind", "year", "level", "rows", "total_t")
