@@ -136,17 +136,33 @@ def mean_traveller_age(
     """One row: the mean age at travel over trips of the chosen types in the
     period, every employee included, rounded to 2 decimals (halves away from
     zero); 0.0 when no trip has an age. Each trip weighs once, so frequent
-    travellers weigh more."""
+    travellers weigh more.
+
+    Trips are counted per (employee, day) first: the age is the same for all
+    of them, so each count is weighted by one age.
+    """
     trips = star.mission.where(F.col("mission_type").isin(*resolve_mission_types(mission_types))).select(
         "mission_id"
     )
     days = dated_between(star.calendar, start, end).select("date_id", "emission_date")
+    per_day = (
+        with_trip(trip_facts(star).join(days, "date_id"), trips)
+        .where(F.col("person_id").isNotNull())
+        .groupBy("person_id", "emission_date")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     people = star.personnel.select("person_id", "birth_date")
-    facts = with_trip(trip_facts(star).join(days, "date_id"), trips).join(people, "person_id")
-    ages = facts.select(age_in_years("birth_date", "emission_date").alias("age"))
-    stats = ages.agg(F.sum("age").alias("s"), F.count("age").alias("n"))
+    aged = per_day.join(people, "person_id").select(
+        "n", age_in_years("birth_date", "emission_date").alias("age")
+    )
+    stats = aged.agg(
+        F.sum(F.col("age") * F.col("n")).alias("s"),
+        F.sum(F.when(F.col("age").isNotNull(), F.col("n"))).alias("cnt"),
+    )
     return stats.select(
-        F.when(F.col("n") > 0, round_half_away(F.col("s"), F.col("n"))).otherwise(F.lit(0.0)).alias("avg_age")
+        F.when(F.col("cnt") > 0, round_half_away(F.col("s"), F.col("cnt")))
+        .otherwise(F.lit(0.0))
+        .alias("avg_age")
     )
 
 
@@ -239,13 +255,20 @@ def job_office_matrix(star: Star) -> DataFrame:
 
 def age_band_emissions(star: Star) -> DataFrame:
     """Trips, travellers and tonnes per ten-year age band at the date of travel
-    (no birth date: the null band)."""
+    (no birth date: the null band). Trips are summed per (employee, day)
+    before the personnel join."""
+    per_day = (
+        trip_facts(star)
+        .where(F.col("person_id").isNotNull())
+        .groupBy("person_id", "date_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("kg_co2e").alias("kg"))
+    )
     people = star.personnel.select("person_id", "birth_date")
-    facts = with_day(trip_facts(star), star.calendar).join(people, "person_id")
+    rows = with_day(per_day, star.calendar).join(people, "person_id")
     age = age_in_years("birth_date", "emission_date")
-    banded = facts.withColumn("band", (F.floor(age / F.lit(10)) * F.lit(10)).cast("long"))
+    banded = rows.withColumn("band", (F.floor(age / F.lit(10)) * F.lit(10)).cast("long"))
     return banded.groupBy("band").agg(
-        F.count(F.lit(1)).alias("trips"),
+        F.sum("n").cast("long").alias("trips"),
         F.count_distinct("person_id").alias("travellers"),
-        sum_tonnes().alias("total_t"),
+        sum_tonnes("kg").alias("total_t"),
     )
