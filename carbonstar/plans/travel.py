@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carbonstar.functions.measures import sum_tonnes, sum_tonnes_or_zero, tonnes
 from carbonstar.functions.text import canonical_key
 from carbonstar.operators.components import connected_components
-from carbonstar.operators.joins import trip_facts, with_day, with_trip
+from carbonstar.operators.joins import trip_facts, with_trip
 from carbonstar.operators.ordered import exact_percentiles, ordered_positions
 from carbonstar.operators.ranking import asc, desc, first_k_within
 from carbonstar.operators.selection import listed_staff
@@ -226,3 +226,45 @@ def cotravel_groups(star: Star) -> DataFrame:
     return comps.join(sizes, "component").select(
         "person_id", F.col("component").alias("group_id"), "group_size"
     )
+
+
+def transport_shift_savings(star: Star, max_km: float = 800.0) -> DataFrame:
+    """What-if: tonnes saved per office if plane trips up to `max_km` had been
+    taken by train.
+
+    Trip facts join every matching mission and personnel row (office as
+    stored). Shiftable trips: transport exactly 'PLANE', a measure, and a
+    distance above 0 and at most `max_km`. The train rate is the company's
+    kg per km over the same joined trips with transport exactly 'TRAIN', a
+    measure and a positive distance. Per office with a shiftable trip:
+    current_t, their tonnes; shifted_t, their kilometres at the train rate;
+    saved_t, the difference. Sums are exact decimals; the company rate is a
+    window over the aggregated office rows.
+    """
+    rows = trips_with_mission(star, ("transport", "distance_km")).where(
+        F.col("kg_co2e").isNotNull() & (F.col("distance_km") > 0)
+    )
+    people = star.personnel.select("person_id", "office")
+    rows = rows.join(people, "person_id")
+    km = F.col("distance_km").try_cast(KM_TYPE)
+    plane = (F.col("transport") == F.lit("PLANE")) & (F.col("distance_km") <= F.lit(float(max_km)))
+    train = F.col("transport") == F.lit("TRAIN")
+    per_office = rows.groupBy("office").agg(
+        F.count(F.when(plane, F.lit(1))).alias("shiftable_trips"),
+        F.sum(F.when(plane, F.col("kg_co2e"))).alias("_plane_kg"),
+        F.sum(F.when(plane, km)).alias("_plane_km"),
+        F.sum(F.when(train, F.col("kg_co2e"))).alias("_train_kg"),
+        F.sum(F.when(train, km)).alias("_train_km"),
+    )
+    company = Window.partitionBy()
+    rate = F.sum("_train_kg").over(company).cast("double") / F.sum("_train_km").over(company).cast("double")
+    out = per_office.withColumn("_rate", rate).where(F.col("shiftable_trips") > 0)
+    current = tonnes(F.col("_plane_kg"))
+    shifted = F.col("_rate") * F.col("_plane_km").cast("double") / F.lit(1000.0)
+    return out.select(
+        "office",
+        "shiftable_trips",
+        current.alias("current_t"),
+        shifted.alias("shifted_t"),
+        (current - shifted).alias("saved_t"),
+    )

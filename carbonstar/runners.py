@@ -202,6 +202,10 @@ def cotravel_groups(spark: SparkSession, root: str) -> DataFrame:
     return travel.cotravel_groups(_star(spark, root))
 
 
+def transport_shift_savings(spark: SparkSession, root: str) -> DataFrame:
+    return travel.transport_shift_savings(_star(spark, root))
+
+
 # Estimates and models
 def approx_distinct_travellers(spark: SparkSession, root: str) -> DataFrame:
     return estimates.approx_distinct_travellers(_star(spark, root))
