@@ -42,10 +42,26 @@ DEFAULT_START = dt.date(2024, 1, 1)
 DEFAULT_END = dt.date(2024, 12, 31)
 
 
-def _chosen_purchases(star, jobs, offices, start, end) -> DataFrame:
-    staff = chosen_staff(star.personnel, offices, jobs).select("person_id")
+def _chosen_rows(star, facts, subjects, key, jobs, offices, start, end) -> DataFrame:
+    """Facts in the period joined to their subject rows, summed per (employee,
+    subject column) and then joined to the chosen personnel rows.
+
+    The calendar filter comes first (a small table), then the subject join on
+    emission_id (no hot key), then an aggregation per employee, so an employee
+    with a huge share of the facts reaches the personnel join as a few rows.
+    Every matching row of every table still counts.
+    """
     days = dated_between(star.calendar, start, end).select("date_id")
-    return purchase_facts(star).join(staff, "person_id").join(days, "date_id")
+    rows = facts.join(days, "date_id").where(F.col("person_id").isNotNull())
+    per_person = subjects(rows).groupBy("person_id", key).agg(F.sum("kg_co2e").alias("kg"))
+    staff = chosen_staff(star.personnel, offices, jobs).select("person_id")
+    return per_person.join(staff, "person_id")
+
+
+def _chosen_purchases(star, items, jobs, offices, start, end) -> DataFrame:
+    return _chosen_rows(
+        star, purchase_facts(star), lambda f: with_equipment(f, items), "equipment_type", jobs, offices, start, end
+    )
 
 
 def equipment_impact(
@@ -58,9 +74,11 @@ def equipment_impact(
 ) -> DataFrame:
     """One row: tonnes of one equipment type (matched exactly) bought by the
     chosen jobs and offices in the period; 0.0 when nothing matches."""
-    items = star.materiel.where(F.col("equipment_type") == F.lit(equipment_type)).select("equipment_id")
-    facts = with_equipment(_chosen_purchases(star, jobs, offices, start, end), items)
-    return facts.agg(sum_tonnes_or_zero().alias("impact_t"))
+    items = star.materiel.where(F.col("equipment_type") == F.lit(equipment_type)).select(
+        "equipment_id", "equipment_type"
+    )
+    rows = _chosen_purchases(star, items, jobs, offices, start, end)
+    return rows.agg(sum_tonnes_or_zero("kg").alias("impact_t"))
 
 
 def equipment_impact_by_type(
@@ -72,18 +90,17 @@ def equipment_impact_by_type(
 ) -> DataFrame:
     """equipment_impact for every stored equipment type at once, in one pass."""
     items = star.materiel.select("equipment_id", "equipment_type")
-    facts = with_equipment(_chosen_purchases(star, jobs, offices, start, end), items)
-    return facts.groupBy("equipment_type").agg(sum_tonnes_or_zero().alias("impact_t"))
+    rows = _chosen_purchases(star, items, jobs, offices, start, end)
+    return rows.groupBy("equipment_type").agg(sum_tonnes_or_zero("kg").alias("impact_t"))
 
 
 def _chosen_trips(star, jobs, offices, start, end, types=None) -> DataFrame:
-    staff = chosen_staff(star.personnel, offices, jobs).select("person_id")
-    days = dated_between(star.calendar, start, end).select("date_id")
     trips = star.mission.select("mission_id", "mission_type")
     if types is not None:
         trips = trips.where(F.col("mission_type").isin(*resolve_mission_types(types)))
-    facts = trip_facts(star).join(staff, "person_id").join(days, "date_id")
-    return with_trip(facts, trips)
+    return _chosen_rows(
+        star, trip_facts(star), lambda f: with_trip(f, trips), "mission_type", jobs, offices, start, end
+    )
 
 
 def mission_impact(
@@ -96,8 +113,8 @@ def mission_impact(
 ) -> DataFrame:
     """One row: tonnes of the chosen (listed) trip types for the chosen jobs,
     offices and period; 0.0 when nothing matches."""
-    facts = _chosen_trips(star, jobs, offices, start, end, types=mission_types)
-    return facts.agg(sum_tonnes_or_zero().alias("impact_t"))
+    rows = _chosen_trips(star, jobs, offices, start, end, types=mission_types)
+    return rows.agg(sum_tonnes_or_zero("kg").alias("impact_t"))
 
 
 def top_mission_types(
@@ -110,8 +127,8 @@ def top_mission_types(
 ) -> DataFrame:
     """The top_n trip categories (as stored: off-list, variants and null
     included) by tonnes, highest first; top_n 0 gives no rows."""
-    facts = _chosen_trips(star, jobs, offices, start, end)
-    totals = facts.groupBy("mission_type").agg(sum_tonnes().alias("total_t"))
+    rows = _chosen_trips(star, jobs, offices, start, end)
+    totals = rows.groupBy("mission_type").agg(sum_tonnes("kg").alias("total_t"))
     return totals.orderBy(desc("total_t"), asc("mission_type")).limit(max(top_n, 0))
 
 
