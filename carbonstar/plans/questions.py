@@ -139,7 +139,10 @@ def top_mission_types_in_month(
     day: str | dt.date = dt.date(2024, 6, 15),
     top_n: int = 3,
 ) -> DataFrame:
-    """top_mission_types for one job over the calendar month containing `day`."""
+    """top_mission_types for one job over the calendar month containing `day`;
+    top_n is between 1 and 10."""
+    if not 1 <= top_n <= 10:
+        raise ValueError("top_n must be between 1 and 10")
     first, last = month_of(day)
     return top_mission_types(star, [job], offices, first, last, top_n)
 
