@@ -10,7 +10,7 @@ groups of their own.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,23 +45,61 @@ def raw_schema(name: str) -> str:
     return ", ".join(f"{c} {RAW_TYPES.get(c, 'string')}" for c in RAW_COLUMNS[name])
 
 
-@dataclass(frozen=True)
 class RawStar:
-    """The five raw tables, columns selected by name."""
+    """The five raw tables, columns selected by name.
 
-    emission_fact: DataFrame
-    personnel: DataFrame
-    mission: DataFrame
-    materiel: DataFrame
-    calendar: DataFrame
+    Each table is read on first use, so a report that needs two tables does
+    not list or plan the other three.
+    """
+
+    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]):
+        self.spark = spark
+        self._read = read
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._tables:
+            self._tables[name] = self._read(name)
+        return self._tables[name]
+
+    emission_fact = property(lambda self: self.table("emission_fact"))
+    personnel = property(lambda self: self.table("personnel"))
+    mission = property(lambda self: self.table("mission"))
+    materiel = property(lambda self: self.table("materiel"))
+    calendar = property(lambda self: self.table("calendar"))
+
+
+def type_fact(raw_fact: DataFrame) -> DataFrame:
+    return raw_fact.select(
+        "emission_id",
+        "person_id",
+        "date_id",
+        "kind",
+        parse_kg("amount_kg").alias("kg_co2e"),
+        "recorded_at",
+    )
+
+
+def _type_personnel(df: DataFrame) -> DataFrame:
+    return df.select("person_id", "office", "job", parse_iso_date("birth_date").alias("birth_date"))
+
+
+def _type_calendar(df: DataFrame) -> DataFrame:
+    return df.select("date_id", parse_day("emission_date").alias("emission_date"))
+
+
+# How each typed table is made from its raw table.
+TYPING: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    "fact": ("emission_fact", type_fact),
+    "personnel": ("personnel", _type_personnel),
+    "mission": ("mission", lambda df: df),
+    "materiel": ("materiel", lambda df: df),
+    "calendar": ("calendar", _type_calendar),
+}
 
 
-@dataclass(frozen=True)
 class Star:
-    """The typed star.
+    """The typed star, each table typed on first use.
 
     fact:      emission_id, person_id, date_id, kind, kg_co2e decimal(18,6), recorded_at
     personnel: person_id, office, job, birth_date date
@@ -69,18 +107,32 @@ class Star:
     materiel:  equipment_id, equipment_type, model
     calendar:  date_id, emission_date date
     raw:       the untyped tables, for the data-quality reports
+
+    With cache=True each typed table is kept in Spark's columnar cache once
+    it is used, so later reports do not re-parse the measure.
     """
 
-    fact: DataFrame
-    personnel: DataFrame
-    mission: DataFrame
-    materiel: DataFrame
-    calendar: DataFrame
-    raw: RawStar
+    def __init__(self, raw: RawStar, cache: bool = False):
+        self.raw = raw
+        self._cache = cache
+        self._typed: dict[str, DataFrame] = {}
 
     @property
     def spark(self) -> SparkSession:
-        return self.fact.sparkSession
+        return self.raw.spark
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._typed:
+            source, typing = TYPING[name]
+            df = typing(self.raw.table(source))
+            self._typed[name] = df.cache() if self._cache else df
+        return self._typed[name]
+
+    fact = property(lambda self: self.table("fact"))
+    personnel = property(lambda self: self.table("personnel"))
+    mission = property(lambda self: self.table("mission"))
+    materiel = property(lambda self: self.table("materiel"))
+    calendar = property(lambda self: self.table("calendar"))
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -101,7 +153,7 @@ def select_raw(df: DataFrame, name: str, typed_keys: bool) -> DataFrame:
 def read_raw_star(
     spark: SparkSession, root: str, fmt: str = "parquet", refresh: bool = False
 ) -> RawStar:
-    """Read the five raw tables under `root` (`<root>/<table>.<fmt>`).
+    """The five raw tables under `root` (`<root>/<table>.<fmt>`), read on first use.
 
     fmt is 'parquet' or 'csv' (';'-separated UTF-8 with a header, every column
     text; keys and timestamps are then cast by name). With refresh=True any
@@ -110,46 +162,26 @@ def read_raw_star(
     """
     from carbonstar.sources.csv import read_text_table
 
-    tables = {}
-    for name in TABLES:
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unsupported format {fmt!r}")
+    if refresh:
+        for name in TABLES:
+            spark.catalog.refreshByPath(table_path(root, name, fmt))
+
+    def read(name: str) -> DataFrame:
         path = table_path(root, name, fmt)
-        if refresh:
-            spark.catalog.refreshByPath(path)
-        if fmt == "parquet":
-            # A declared schema is bound to Parquet columns by name; it spares
-            # the footer reads of schema inference on every load.
-            reader = spark.read.schema(raw_schema(name))
-            tables[name] = select_raw(reader.parquet(path), name, typed_keys=False)
-        elif fmt == "csv":
-            tables[name] = select_raw(read_text_table(spark, path), name, typed_keys=True)
-        else:
-            raise ValueError(f"unsupported format {fmt!r}")
-    return RawStar(**tables)
+        if fmt == "csv":
+            return select_raw(read_text_table(spark, path), name, typed_keys=True)
+        # A declared schema is bound to Parquet columns by name; it spares
+        # the footer reads of schema inference on every load.
+        return select_raw(spark.read.schema(raw_schema(name)).parquet(path), name, typed_keys=False)
 
+    return RawStar(spark, read)
 
-def type_fact(raw_fact: DataFrame) -> DataFrame:
-    return raw_fact.select(
-        "emission_id",
-        "person_id",
-        "date_id",
-        "kind",
-        parse_kg("amount_kg").alias("kg_co2e"),
-        "recorded_at",
-    )
 
-
-def type_star(raw: RawStar) -> Star:
+def type_star(raw: RawStar, cache: bool = False) -> Star:
     """Type the measure and both date columns; keep every row and value."""
-    return Star(
-        fact=type_fact(raw.emission_fact),
-        personnel=raw.personnel.select(
-            "person_id", "office", "job", parse_iso_date("birth_date").alias("birth_date")
-        ),
-        mission=raw.mission,
-        materiel=raw.materiel,
-        calendar=raw.calendar.select("date_id", parse_day("emission_date").alias("emission_date")),
-        raw=raw,
-    )
+    return Star(raw, cache=cache)
 
 
 def load_star(
@@ -165,17 +197,7 @@ def load_star(
     so cached reads do not re-parse the measure); refresh=True drops cached
     data for the source paths before reading.
     """
-    star = type_star(read_raw_star(spark, root, fmt=fmt, refresh=refresh))
-    if cache:
-        star = Star(
-            fact=star.fact.cache(),
-            personnel=star.personnel.cache(),
-            mission=star.mission.cache(),
-            materiel=star.materiel.cache(),
-            calendar=star.calendar.cache(),
-            raw=star.raw,
-        )
-    return star
+    return type_star(read_raw_star(spark, root, fmt=fmt, refresh=refresh), cache=cache)
 
 
 def publish_views(star: Star, prefix: str = "") -> None:
