@@ -4,10 +4,11 @@ No join carries a broadcast hint. The calendar is a fixed 2,557-day table
 and personnel is small today, but mission and materiel grow with the facts;
 Spark broadcasts a side only when its size statistics are under
 `spark.sql.autoBroadcastJoinThreshold` (checked again at run time by
-adaptive execution) and otherwise shuffles both sides. The account that
-holds a tenth of all facts is handled by adaptive skew-join splitting, and
-reports that only need per-employee totals aggregate the facts per employee
-before joining, so that account collapses to a few rows map-side.
+adaptive execution) and otherwise shuffles both sides. Reports that only
+need per-employee totals aggregate the facts per employee before joining:
+the aggregate is partitioned by person_id, so the join adds no shuffle, and
+the account that holds a tenth of all facts collapses to one row map-side.
+Other joins rely on adaptive skew-join splitting.
 
 Every join is an inner or left equi-join on one key: a repeated dimension
 row multiplies the facts it matches, as the reports require.
@@ -75,14 +76,3 @@ def per_person_by_kind(facts: DataFrame) -> DataFrame:
         F.count(F.when(e, F.lit(1))).alias("equipment_rows"),
     )
 
-
-def per_person_day(facts: DataFrame) -> DataFrame:
-    """Per employee, day and kind: fact rows and exact kg sum.
-
-    Reports by office and period aggregate to this grain before joining
-    personnel, so an employee with a huge share of the facts reaches the join
-    as at most one row per day and kind.
-    """
-    return facts.where(F.col("person_id").isNotNull()).groupBy("person_id", "date_id", "kind").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("kg_co2e").alias("kg")
-    )

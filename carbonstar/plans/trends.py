@@ -21,14 +21,7 @@ from carbonstar.functions.measures import (
     sum_tonnes_where,
     tonnes,
 )
-from carbonstar.operators.joins import (
-    known_facts,
-    per_person_day,
-    purchase_facts,
-    trip_facts,
-    with_day,
-    with_equipment,
-)
+from carbonstar.operators.joins import known_facts, purchase_facts, trip_facts, with_day, with_equipment
 from carbonstar.operators.ranking import leaders
 from carbonstar.operators.selection import kind_is, listed_staff
 from carbonstar.plans.dashboard import equipment_stats
@@ -42,11 +35,12 @@ def _month_index(month: str = "month"):
 
 
 def _dated_by_office(facts: DataFrame, star: Star, staff: DataFrame | None = None) -> DataFrame:
-    """Facts summed per (employee, day, kind), joined to every matching
-    personnel row and to the calendar: columns office, kind, month, year,
-    rows and kg."""
+    """Facts joined to every matching personnel row and to the calendar:
+    columns office, kind, month, year, rows (1 per fact) and kg. The
+    per-(office, month) sums combine map-side before their shuffle."""
     people = (star.personnel if staff is None else staff).select("person_id", "office")
-    return with_day(per_person_day(facts).join(people, "person_id"), star.calendar)
+    rows = facts.select("person_id", "date_id", "kind", F.col("kg_co2e").alias("kg"), F.lit(1).alias("rows"))
+    return with_day(rows.join(people, "person_id"), star.calendar)
 
 
 def office_month_emissions(star: Star) -> DataFrame:
