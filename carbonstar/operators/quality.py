@@ -100,8 +100,9 @@ def write_keyed_table(df: DataFrame, path: str, buckets: int, key: list[str] | N
     )
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("bucket")
+def read_keyed_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path).drop("bucket")
 
 
 def merge_latest(
@@ -111,19 +112,39 @@ def merge_latest(
 
     Within the batch the latest row per key wins; a batch row replaces the
     stored row only when its recorded_at is later, and is inserted when its
-    key is new. Only the bucket folders the batch touches are read and
-    rewritten (dynamic partition overwrite). The merged buckets are
-    checkpointed before the overwrite, so the write never reads the folders
-    it replaces. Merging the same batch again, or re-running an interrupted
-    merge, leaves the table unchanged, because the latest row per key is the
-    same however often a row is offered.
+    key is new. Most arriving rows are new emissions, so:
+
+    * rows whose key is not stored yet are appended to their bucket folders,
+      rewriting nothing;
+    * only the buckets holding keys that are already stored are read and
+      rewritten (dynamic partition overwrite), from a checkpoint, so the
+      write never reads the folders it replaces.
+
+    Stored keys are found with a key-only read of the touched buckets.
+    Merging the same batch again, or re-running an interrupted merge, leaves
+    the table unchanged: rows appended by an earlier attempt are stored keys
+    the next time, so their bucket is rewritten to one row per key.
     """
     key = key or FACT_KEY
+    shared_dir(spark)
     incoming = latest_versions(batch, key).withColumn("bucket", bucket_of(key, buckets))
+    # The batch's schema reads the table even when it holds no file yet.
+    stored = spark.read.schema(incoming.schema).parquet(path)
     touched = incoming.select("bucket").distinct()
-    stored = spark.read.parquet(path).join(touched, "bucket", "left_semi")
-    shared_dir(spark)
-    merged = latest_versions(stored.drop("bucket").unionByName(incoming.drop("bucket")), key)
+    stored_keys = stored.join(touched, "bucket", "left_semi").select(*key, "bucket").distinct()
+    known = incoming.join(stored_keys, [*key, "bucket"], "left_semi")
+    rewrite = known.select("bucket").distinct().withColumn("_rewrite", F.lit(True))
+    flagged = (
+        incoming.join(rewrite, "bucket", "left")
+        .withColumn("_rewrite", F.coalesce(F.col("_rewrite"), F.lit(False)))
+        .checkpoint(eager=True)
+    )
+    fresh = flagged.where(~F.col("_rewrite")).drop("_rewrite")
+    fresh.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(path)
+
+    replaced = stored.join(rewrite.drop("_rewrite"), "bucket", "left_semi")
+    offered = flagged.where(F.col("_rewrite")).drop("_rewrite", "bucket")
+    merged = latest_versions(replaced.drop("bucket").unionByName(offered), key)
     merged = merged.withColumn("bucket", bucket_of(key, buckets)).checkpoint(eager=True)
     (
         merged.repartition("bucket")

@@ -152,39 +152,50 @@ def stream_arrivals_weekly(
 
 # -------------------------------------------------------- appending sinks --
 
-def _month_index(ts: str = "recorded_at"):
-    """yyyyMM of a timestamp in UTC, whatever the session time zone."""
+def _period_index(granularity: str, ts: str = "recorded_at"):
+    """yyyyMM (month) or yyyyMMdd (day) of a timestamp in UTC, whatever the
+    session time zone."""
     day = F.date_from_unix_date(F.floor(micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
-    return (F.year(day) * 100 + F.month(day)).cast("int")
+    if granularity == "day":
+        return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("int")
+    if granularity == "month":
+        return (F.year(day) * 100 + F.month(day)).cast("int")
+    raise ValueError("granularity is 'month' or 'day'")
 
 
 def stream_fact_dedup(
-    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    max_files_per_trigger: int | None = None,
+    granularity: str = "month",
 ) -> DataFrame:
     """Append each distinct fact row once, however far apart its copies arrive.
 
     Copies agree on recorded_at, so the output is partitioned by its month
-    and a batch compares its rows only with the stored rows of the same
-    months (a semi-join that prunes partitions); no per-row state is kept.
+    (or day, with granularity='day', for steady streams whose batches span a
+    few days) and a batch compares its rows only with the stored rows of the
+    same periods (a semi-join that prunes partitions); no per-row state is
+    kept.
     """
     path = f"{out_dir}/distinct_facts"
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates().withColumn("month", _month_index())
+        rows = batch.dropDuplicates().withColumn("period", _period_index(granularity))
         stored = _read_or_none(spark, path)
         if stored is not None:
-            months = rows.select("month").distinct()
-            earlier = stored.where(F.col("batch") < batch_id).join(months, "month", "left_semi")
-            same = rows["month"] == earlier["month"]
+            periods = rows.select("period").distinct()
+            earlier = stored.where(F.col("batch") < batch_id).join(periods, "period", "left_semi")
+            same = rows["period"] == earlier["period"]
             for c in FACT_COLUMNS:
                 same = same & rows[c].eqNullSafe(earlier[c])
             rows = rows.join(earlier, same, "left_anti")
         (
             rows.withColumn("batch", F.lit(batch_id))
-            .repartition("month")
+            .repartition("period")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month", "batch")
+            .partitionBy("period", "batch")
             .parquet(path)
         )
 

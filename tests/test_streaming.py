@@ -110,3 +110,20 @@ def test_weekly_arrivals_and_cutoff_survive_restart(spark, root, parts):
     )
     cols, rows = duck_rows(reference_sql("stream_monthly_missions_cutoff"), root)
     assert_same_rows(monthly, cols, rows, cols)
+
+
+def test_period_index_is_the_utc_day(spark):
+    import datetime as dt
+
+    from carbonstar.streaming.jobs import _period_index
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # an invented arrival one microsecond before midnight UTC
+        at = dt.datetime(2024, 2, 29, 23, 59, 59, 999999, tzinfo=dt.timezone.utc)
+        df = spark.createDataFrame([(at,)], "recorded_at timestamp")
+        row = df.select(_period_index("day").alias("d"), _period_index("month").alias("m")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row["d"], row["m"]) == (20240229, 202402)
