@@ -89,12 +89,13 @@ def bucket_of(key: list[str], buckets: int) -> Column:
 
 
 def write_keyed_table(df: DataFrame, path: str, buckets: int, key: list[str] | None = None) -> None:
-    """Write a current-version table hash-partitioned by key into `buckets` folders."""
+    """Write a new current-version table hash-partitioned by key into `buckets`
+    folders; an existing table at `path` is left alone (an error)."""
     key = key or FACT_KEY
     (
         df.withColumn("bucket", bucket_of(key, buckets))
         .repartition("bucket")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("bucket")
         .parquet(path)
     )

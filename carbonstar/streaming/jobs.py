@@ -240,7 +240,11 @@ def stream_latest_version(
     path = f"{out_dir}/current_facts"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if _read_or_none(spark, path) is None:
+        try:
+            # With a declared schema this only fails when the folder is missing,
+            # not when an interrupted first write left it without files.
+            spark.read.schema(FACT_SCHEMA).parquet(path)
+        except AnalysisException:
             write_keyed_table(latest_versions(batch), path, buckets)
         else:
             merge_latest(spark, path, batch, buckets)
