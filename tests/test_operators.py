@@ -12,6 +12,7 @@ from carbonstar.operators.quality import FACT_COLUMNS, latest_versions, merge_la
 
 
 def _rows_with_hot_group(n=3000, seed=3):
+    """Invented rows for the tests."""
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
@@ -91,6 +92,7 @@ def _union_find(edges):
 
 
 def test_components_match_union_find(spark):
+    # invented links between invented members
     rnd = random.Random(11)
     # a chain 1-2-...-30 (long diameter), a crowded event, and random links
     edges = [(i, f"chain{i}") for i in range(1, 31)] + [(i + 1, f"chain{i}") for i in range(1, 30)]
@@ -103,6 +105,7 @@ def test_components_match_union_find(spark):
 
 
 def _fact(i, kind, at, amount="1.0"):
+    """An invented fact row for the tests."""
     import datetime as dt
 
     return (i, 10, 20240101, kind, amount, dt.datetime(2024, 1, 1) + dt.timedelta(days=at))
