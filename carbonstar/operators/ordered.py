@@ -113,17 +113,29 @@ def exact_percentiles(
     sorted ascending, for each named quantile q; the result always is one of
     the group's values. Groups whose values are all null get n = 0 and null
     percentiles. Output: groups, n, one column per quantile name.
+
+    Rows are first counted per (group, value), combining map-side, so the
+    ordered scan runs over distinct values with their counts: the running
+    count of a value is its last position, and the value at position k is
+    the one whose positions span k.
     """
     groups = list(groups)
     counted = df.groupBy(*groups).agg(F.count(value).alias("n"))
-    present = df.where(F.col(value).isNotNull()).select(*groups, value)
-    pos = ordered_positions(present, groups, [F.col(value).asc()])
-    picks = []
-    targets = [rank_of(q) for q in quantiles.values()]
-    for name, target in zip(quantiles, targets):
-        picks.append(F.max(F.when(F.col("position") == target, F.col(value))).alias(name))
-    hits = pos.where(F.col("position").isin(*targets))
-    chosen = hits.groupBy(*groups).agg(*picks)
+    distinct_values = (
+        df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    pos = ordered_positions(distinct_values, groups, [F.col(value).asc()], value="_copies")
+    last = F.col("running")
+    first = F.col("running") - F.col("_copies") + F.lit(1)
+    targets = {name: rank_of(q, "group_total") for name, q in quantiles.items()}
+    spans = [(first <= t) & (t <= last) for t in targets.values()]
+    hit = spans[0]
+    for cond in spans[1:]:
+        hit = hit | cond
+    picks = [
+        F.max(F.when((first <= t) & (t <= last), F.col(value))).alias(name) for name, t in targets.items()
+    ]
+    chosen = pos.where(hit).groupBy(*groups).agg(*picks)
     c = counted.alias("_c")
     h = chosen.alias("_h")
     return c.join(h, _null_safe_on(c, h, groups), "left").select(
