@@ -5,7 +5,9 @@ day). Building member-to-member pairs would emit every pair inside a crowded
 event; instead labels travel member -> event -> member: each event takes the
 smallest label of its members, and each member the smallest label of its
 events. Both steps are aggregations, so a crowded event costs one row per
-member, never pairs. The lineage is cut every round with a checkpoint.
+member, never pairs. Each round also shortcuts labels (a member takes the
+label of its label), so long chains settle in about log rounds rather than
+one round per link. The lineage is cut every round with a checkpoint.
 """
 
 from __future__ import annotations
@@ -35,10 +37,17 @@ def connected_components(
     for _ in range(max_rounds):
         event_label = links.join(labels, "m").groupBy("e").agg(F.min("label").alias("label"))
         proposed = links.join(event_label, "e").groupBy("m").agg(F.min("label").alias("label"))
-        updated = (
+        stepped = (
             labels.alias("o")
             .join(proposed.alias("p"), "m")
             .select("m", F.least(F.col("o.label"), F.col("p.label")).alias("label"), F.col("o.label").alias("_old"))
+        )
+        # Shortcut: a label is a member of the same component, so its own
+        # label may be taken too; chains then shrink by half each round.
+        via = stepped.select(F.col("m").alias("_via"), F.col("label").alias("_jump"))
+        updated = (
+            stepped.join(via, stepped["label"] == via["_via"], "left")
+            .select("m", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"), "_old")
             .checkpoint(eager=True)
         )
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
