@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbonstar.functions.measures import age_in_years, round_half_away, sum_tonnes, sum_tonnes_or_zero
+from carbonstar.functions.measures import age_in_years, round_half_away, sum_tonnes, sum_tonnes_or_zero, tonnes
 from carbonstar.operators.joins import (
     known_facts,
     per_person_by_kind,
@@ -183,13 +183,20 @@ def office_totals(
 ) -> DataFrame:
     """Tonnes per stored office (null, variants and off-list offices are
     groups) for one kind selector and period; null when all measures are null."""
+    return office_kg(star, start, end, selector).select("office", tonnes(F.col("kg")).alias("total_t"))
+
+
+def office_kg(
+    star: Star, start: str | dt.date, end: str | dt.date, selector: str = "all"
+) -> DataFrame:
+    """Exact kg per stored office for one kind selector and period."""
     cond = _kind_filter(selector)
     facts = star.fact if cond is None else star.fact.where(cond)
     days = dated_between(star.calendar, start, end).select("date_id")
     per_person = facts.join(days, "date_id").groupBy("person_id").agg(F.sum("kg_co2e").alias("kg"))
     people = star.personnel.select("person_id", "office")
     joined = per_person.join(people, "person_id")
-    return joined.groupBy("office").agg(sum_tonnes("kg").alias("total_t"))
+    return joined.groupBy("office").agg(F.sum("kg").alias("kg"))
 
 
 def office_ranking(
@@ -239,12 +246,14 @@ def office_share(
 ) -> DataFrame:
     """Each office's share of the company's tonnes over a period.
 
-    The company total is a window over the aggregated office rows (one row
-    per stored office value), not over facts.
+    The company total is an exact decimal sum over the aggregated office rows
+    (one row per stored office value, a window without partitions), so the
+    shares do not depend on the order of additions.
     """
-    totals = office_totals(star, start, end)
-    company = F.sum("total_t").over(Window.partitionBy())
-    return totals.withColumn("share", F.col("total_t") / company)
+    totals = office_kg(star, start, end)
+    company = tonnes(F.sum("kg").over(Window.partitionBy()))
+    total_t = tonnes(F.col("kg"))
+    return totals.select("office", total_t.alias("total_t"), (total_t / company).alias("share"))
 
 
 def job_office_matrix(star: Star) -> DataFrame:

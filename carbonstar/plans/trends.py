@@ -34,7 +34,7 @@ def _month_index(month: str = "month"):
     return F.substring(F.col(month), 1, 4).cast("int") * 12 + F.substring(F.col(month), 6, 2).cast("int") - 1
 
 
-def _dated_by_office(facts: DataFrame, star: Star, staff: DataFrame | None = None) -> DataFrame:
+def dated_by_office(facts: DataFrame, star: Star, staff: DataFrame | None = None) -> DataFrame:
     """Facts joined to every matching personnel row and to the calendar:
     columns office, kind, month, year, rows (1 per fact) and kg. The
     per-(office, month) sums combine map-side before their shuffle."""
@@ -45,7 +45,7 @@ def _dated_by_office(facts: DataFrame, star: Star, staff: DataFrame | None = Non
 
 def office_month_emissions(star: Star) -> DataFrame:
     """Monthly trip and equipment tonnes per stored office (null allowed)."""
-    rows = _dated_by_office(known_facts(star), star)
+    rows = dated_by_office(known_facts(star), star)
     return rows.groupBy("office", "month").agg(
         sum_tonnes_where(kind_is(MISSION), "kg").alias("mission_t"),
         sum_tonnes_where(kind_is(EQUIPMENT), "kg").alias("equipment_t"),
@@ -55,7 +55,7 @@ def office_month_emissions(star: Star) -> DataFrame:
 def office_month_totals(star: Star) -> DataFrame:
     """Tonnes per stored office and month over the two known kinds
     (zero-filled), with the exact kg sum `month_kg` for further sums."""
-    rows = _dated_by_office(known_facts(star), star)
+    rows = dated_by_office(known_facts(star), star)
     return rows.groupBy("office", "month").agg(
         sum_tonnes_or_zero("kg").alias("month_t"), F.sum("kg").alias("month_kg")
     )
@@ -64,7 +64,7 @@ def office_month_totals(star: Star) -> DataFrame:
 def office_year_change(star: Star) -> DataFrame:
     """Yearly tonnes per stored office (every kind) and the change from the
     year before (null when that year has no row)."""
-    rows = _dated_by_office(star.fact, star)
+    rows = dated_by_office(star.fact, star)
     yearly = rows.groupBy("office", "year").agg(sum_tonnes_or_zero("kg").alias("total_t"))
     w = Window.partitionBy("office").orderBy("year")
     prev_year = F.lag("year").over(w)
@@ -102,7 +102,7 @@ def office_rolling_3m(star: Star) -> DataFrame:
 def monthly_office_rank(star: Star) -> DataFrame:
     """Dense rank of each listed office by monthly tonnes (every kind), with
     its rank in the previous calendar month."""
-    rows = _dated_by_office(star.fact, star, listed_staff(star.personnel))
+    rows = dated_by_office(star.fact, star, listed_staff(star.personnel))
     monthly = rows.groupBy("office", "month").agg(sum_tonnes_or_zero("kg").alias("month_t"))
     ranked = monthly.withColumn(
         "rank", F.dense_rank().over(Window.partitionBy("month").orderBy(F.col("month_t").desc()))
@@ -140,7 +140,7 @@ def emissions_cube(star: Star) -> DataFrame:
     """Tonnes and fact rows by (office, kind, year) with subtotals per
     (office, kind), per office and overall; `level` counts the rolled-up
     columns, telling a subtotal from a real null."""
-    rows = _dated_by_office(star.fact, star).withColumnRenamed("rows", "n")
+    rows = dated_by_office(star.fact, star).withColumnRenamed("rows", "n")
     cube = rows.rollup("office", "kind", F.col("year").cast("int").alias("year")).agg(
         F.sum("n").cast("long").alias("rows"),
         sum_tonnes("kg").alias("total_t"),
