@@ -18,9 +18,12 @@ from carbonstar.plans.sql import over_typed_star
 from tests.compare import duck_rows
 
 
-@pytest.fixture(scope="module")
-def root(test_data_dir):
-    return os.path.join(test_data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request, test_data_dir):
+    path = os.path.join(test_data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip("no such table copy")
+    return path
 
 
 @pytest.fixture(scope="module")
