@@ -59,15 +59,16 @@ def leaders(
     """Per group: the label with the most rows (with its count) and the label
     with the largest sum, null sums last; ties go to the label first in
     ascending order, null label last.
+
+    One aggregation: each winner is the label with the smallest ordering
+    struct, (-count, label is null, label) and (sum is null, -sum, label is
+    null, label), so no window sorts the groups.
     """
-    by_count = Window.partitionBy(*groups).orderBy(F.col(count_col).desc(), asc(label))
-    by_sum = Window.partitionBy(*groups).orderBy(desc(sum_col), asc(label))
-    ranked = stats.withColumn("_rc", F.row_number().over(by_count)).withColumn(
-        "_rs", F.row_number().over(by_sum)
-    )
-    winners = ranked.where((F.col("_rc") == 1) | (F.col("_rs") == 1))
-    return winners.groupBy(*groups).agg(
-        F.max_by(F.col(label), F.col("_rc") == 1).alias("most_bought_type"),
-        F.max(F.when(F.col("_rc") == 1, F.col(count_col))).alias("purchases"),
-        F.max_by(F.col(label), F.col("_rs") == 1).alias("top_emitting_type"),
+    lab = F.col(label)
+    by_count = F.struct(-F.col(count_col), lab.isNull(), lab)
+    by_sum = F.struct(F.col(sum_col).isNull(), -F.col(sum_col), lab.isNull(), lab)
+    return stats.groupBy(*groups).agg(
+        F.min_by(lab, by_count).alias("most_bought_type"),
+        F.max(F.col(count_col)).alias("purchases"),
+        F.min_by(lab, by_sum).alias("top_emitting_type"),
     )
