@@ -60,16 +60,19 @@ def add_from_text(
     start: Callable[[], Callable[[list[str]], Sequence]],
     keep: Sequence[str] | None = None,
     text: str = "text",
+    key: str | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add columns that Python code derives from each text.
 
     `fields` maps new columns to Spark types. `start` runs once per task and
-    returns the function from a list of texts to one sequence per new column.
+    returns the function from a list of texts to one sequence per new column;
+    with `key`, that column's values are its second argument.
     All columns in `keep` (by default, every column) stay; a column with the
     name of a new one is replaced.
     """
     kept = [c for c in (docs.columns if keep is None else keep) if c not in fields or c == text]
-    source = docs.select(*dict.fromkeys([*kept, text]))
+    source = docs.select(*dict.fromkeys([*kept, text, *([key] if key else [])]))
     kept = [c for c in kept if c not in fields]
     added = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
     schema = StructType([source.schema[c] for c in kept] + StructType.fromDDL(added).fields)
@@ -79,8 +82,8 @@ def add_from_text(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            for part in slices(batch, text):
-                results = work(texts_of(part, text))
+            for part in slices(batch, text, slice_bytes):
+                results = work(texts_of(part, text), *([part.column(key).to_pylist()] if key else []))
                 columns = [part.column(c) for c in kept]
                 columns += [x if isinstance(x, pa.Array) else pa.array(x, type=t) for x, t in zip(results, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
