@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carbonstar.llm.texts import add_from_text, read_table
 
 SPACE = "▁"
+COMMON = 256
 _STEP, _WORD = 0x9E3779B97F4A7C15, np.uint64(0xD1B54A32D192ED03)
 
 
@@ -69,8 +70,24 @@ class Vocabulary:
         order = np.argsort(keys)
         self.keys, self.targets = keys[order], np.fromiter(steps.values(), np.int64, len(steps))[order]
         self.ends = np.array([ends[s] for s in range(len(ends))], np.int64)
+        # Steps on the first characters, which most texts consist of, have a table of their own.
+        self.common = np.full((len(ends), min(COMMON, self.n_characters)), -1, np.int32)
+        for (state, c), target in steps.items():
+            if c < COMMON:
+                self.common[state, c] = target
         self.longest = max(map(len, usable))
 
+    def step(self, state: np.ndarray, c: np.ndarray) -> np.ndarray:
+        """The next state of each, or -1."""
+        out = np.full(len(c), -1, np.int64)
+        usual = np.flatnonzero((c >= 0) & (c < COMMON))
+        out[usual] = self.common[state[usual], c[usual]]
+        if len(rare := np.flatnonzero(c >= COMMON)):
+            key = state[rare] * self.n_characters + c[rare]
+            hit = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            out[rare] = np.where(self.keys[hit] == key, self.targets[hit], -1)
+        return out
+
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.as_bytes.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
@@ -105,11 +122,9 @@ class Lattice:
         found: list[tuple[np.ndarray, int, np.ndarray]] = []
         single = np.zeros(len(codes), bool)
         for n in range(1, v.longest + 1):
-            c = number[live + n - 1]
-            key = state * v.n_characters + c
-            hit = np.minimum(np.searchsorted(v.keys, key), len(v.keys) - 1)
-            good = (c >= 0) & (v.keys[hit] == key)
-            live, state = live[good], v.targets[hit[good]]
+            state = v.step(state, number[live + n - 1])
+            good = state >= 0
+            live, state = live[good], state[good]
             piece = v.ends[state]
             found.append((live[piece >= 0], n, piece[piece >= 0]))
             if n == 1:
