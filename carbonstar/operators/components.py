@@ -1,59 +1,71 @@
-"""Connected components of a bipartite graph by min-label propagation.
-
-Members (employees) are linked through shared events (a destination on a
-day). Building member-to-member pairs would emit every pair inside a crowded
-event; instead labels travel member -> event -> member: each event takes the
-smallest label of its members, and each member the smallest label of its
-events. Both steps are aggregations, so a crowded event costs one row per
-member, never pairs. Each round also shortcuts labels (a member takes the
-label of its label), so long chains settle in about log rounds rather than
-one round per link. The lineage is cut every round with a checkpoint.
+"""Connected components by contraction.
+
+Every node points to its smallest neighbour, or to itself. Following the pointers
+to their ends merges whole groups at once, and the links between different
+ends make up the next, smaller graph. Each step is written to the shared folder,
+so it is computed once and outlives lost executors. Nodes with very many links
+are aggregated before they are joined, and joins split their rows.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonstar.sources.workspace import shared_dir
+from carbonstar.operators.skew import join_counted
+from carbonstar.sources.workspace import run_dir
+
+
+def _follow(rows: DataFrame, column: str, ends: DataFrame, total: int) -> DataFrame:
+    """`rows` with the values of `column` replaced by what `ends` (node, root) has for them, if anything."""
+    used = rows.groupBy(column).agg(F.count("*").alias("_n"))
+    used = used.join(ends.select(F.col("node").alias(column), F.col("root").alias("_to")), column, "left")
+    joined = join_counted(rows, used.withColumn("_to", F.coalesce("_to", column)), column, "_n", total)
+    return joined.select(*[F.col("_to").alias(c) if c == column else F.col(c) for c in rows.columns])
+
+
+def components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, root) for every node of `links`; root is the smallest node it is connected with."""
+    spark, steps = links.sparkSession, count()
+    folder = run_dir(spark, "components")
+
+    def written(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(steps)}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    links = written(links.select(F.col(a).alias("a"), F.col(b).alias("b")))
+    labels = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        ends = written(both.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("root")))
+        nodes = ends.count()
+        while True:
+            further = _follow(ends.withColumn("old", F.col("root")), "root", ends, nodes)
+            further = written(further)
+            ends = further.select("node", "root")
+            if further.where("root != old").isEmpty():
+                break
+        labels = ends if labels is None else written(_follow(labels, "root", ends, total))
+        total = nodes if labels is ends else total
+        size = links.count()
+        links = _follow(_follow(links, "a", ends, size), "b", ends, size).where("a != b").distinct()
+        links = written(links)
+        if links.isEmpty():
+            return labels
 
 
-def connected_components(
-    edges: DataFrame, member: str, event: str, max_rounds: int = 100
-) -> DataFrame:
+def connected_components(edges: DataFrame, member: str, event: str) -> DataFrame:
     """Components of members linked through shared events.
 
     edges: (member, event) rows. Returns (member, component) for every
     member that shares at least one event with another member, where
-    component is the smallest member id of its component.
+    component is the smallest member id of its component. Each event links its
+    members to the smallest one, so a crowded event never makes pairs.
     """
-    shared_dir(edges.sparkSession)
-    links = edges.select(F.col(member).alias("m"), F.col(event).alias("e")).distinct()
-    # Events with a single member link nobody.
-    crowded = links.groupBy("e").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("e")
-    links = links.join(crowded, "e", "left_semi").checkpoint(eager=True)
-
-    labels = links.select("m").distinct().withColumn("label", F.col("m")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        event_label = links.join(labels, "m").groupBy("e").agg(F.min("label").alias("label"))
-        proposed = links.join(event_label, "e").groupBy("m").agg(F.min("label").alias("label"))
-        stepped = (
-            labels.alias("o")
-            .join(proposed.alias("p"), "m")
-            .select("m", F.least(F.col("o.label"), F.col("p.label")).alias("label"), F.col("o.label").alias("_old"))
-        )
-        # Shortcut: a label is a member of the same component, so its own
-        # label may be taken too; chains then shrink by half each round.
-        via = stepped.select(F.col("m").alias("_via"), F.col("label").alias("_jump"))
-        updated = (
-            stepped.join(via, stepped["label"] == via["_via"], "left")
-            .select("m", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"), "_old")
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.select(F.col("m").alias(member), F.col("label").alias("component"))
+    rows = edges.select(F.col(member).alias("m"), F.col(event).alias("e")).distinct()
+    events = rows.groupBy("e").agg(F.min("m").alias("first"), F.count("*").alias("n")).where("n > 1")
+    links = join_counted(rows, events, "e", "n", edges.count()).where("m != first")
+    return components(links, "m", "first").select(F.col("node").alias(member), F.col("root").alias("component"))

@@ -17,3 +17,20 @@ def join_counted(left: DataFrame, groups: DataFrame, key: str, rows: str, total:
     is_large = F.col(rows) * 10_000 >= total
     large, small = groups.where(is_large), groups.where(~is_large)
     return left.join(F.broadcast(large), key).unionByName(left.join(small, key))
+
+
+def join_split(left: DataFrame, right: DataFrame, key: str, by: str, total: int, rows: int = 2000) -> DataFrame:
+    """Inner join with one wide row per key, which frequent keys of `left` need in several tasks.
+
+    A key with more than `rows` rows, and more than a ten-thousandth of all
+    `total` rows, is split by the column `by`; its row of `right` is repeated for
+    each part. At most 10,000 keys are, so their sizes are broadcast.
+    """
+    most = max(rows, total // 10_000)
+    parts = F.ceil(F.col("count") / most).cast("int").alias("_parts")
+    frequent = F.broadcast(left.groupBy(key).count().where(F.col("count") > most).select(key, parts))
+    part = F.coalesce(F.pmod(F.xxhash64(by), "_parts"), F.lit(0)).cast("int")
+    left = left.join(frequent, key, "left").withColumn("_part", part).drop("_parts")
+    every = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
+    right = right.join(frequent, key, "left").withColumn("_part", every).drop("_parts")
+    return left.join(right, [key, "_part"]).drop("_part")
