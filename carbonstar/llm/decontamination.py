@@ -140,3 +140,9 @@ def find_leaks(
 def leaks_report(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items in the documents of a folder."""
     return find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents in which no benchmark item is found."""
+    leaks = find_leaks(docs, benchmark, key=key).select(F.col(key).alias("_leak")).distinct()
+    return docs.join(leaks, F.col(key).eqNullSafe(F.col("_leak")), "left_anti")

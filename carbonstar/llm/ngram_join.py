@@ -9,7 +9,8 @@ Segments cost more the fewer rare shingles they hold, so passages that many
 documents share stay out of the index wherever the rest suffices.
 
 Equal sets are joined once. A crowded segment links its sets to one of them;
-only sets that this leaves in different groups are compared with each other. Every
+only sets that this leaves in different groups are compared with each other, first
+by 512 parity bits, which can only rule out pairs that differ too much. Every
 candidate pair is verified on the whole sets.
 
 Words are runs without blanks, in lower case as far as A to Z. A text with fewer
@@ -69,6 +70,12 @@ def class_of(found: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), signed=True)
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """512 bits: whether each slot has an odd number of members. Sets differ in no fewer members than bits."""
+    odd = np.bincount((found >> np.uint64(8) & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 class Segments:
     """Size bands and the indexed segments of sets, for a similarity of `percent` hundredths."""
 
@@ -182,9 +189,11 @@ def near_groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     def members(_, sets):
         names = [class_of(s) if len(s) else None for s in sets]
         kept = {c: s for c, s in zip(names, sets, strict=True) if c is not None and wanted.value[c & (SLOTS - 1)]}
-        return pa.RecordBatch.from_arrays([pa.array(kept, pa.int64()), pa.array([s.view(np.int64) for s in kept.values()], pa.list_(pa.int64()))], ["class", "members"])
+        columns = [[s.view(np.int64) for s in kept.values()], [parities(s) for s in kept.values()]]
+        return pa.RecordBatch.from_arrays([pa.array(kept, pa.int64()), *(pa.array(c, pa.list_(pa.int64())) for c in columns)], ["class", "members", "odd"])
 
-    sets = written(sets_of("class bigint, members array<bigint>", members).groupBy("class").agg(F.first("members").alias("members")), "sets")
+    sets = sets_of("class bigint, members array<bigint>, odd array<bigint>", members)
+    sets = written(sets.groupBy("class").agg(F.first("members").alias("members"), F.first("odd").alias("odd")), "sets")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs (a, b) whose whole sets are similar enough."""
@@ -200,11 +209,14 @@ def near_groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     entries = entries.join(groups.select(F.col("node").alias("class"), "root"), F.col("set.class") == F.col("class"), "left")
     entries = entries.select("segment", "set", F.coalesce("root", "set.class").alias("root"))
     split = entries.groupBy("segment").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one != other").select("segment")
-    open_ = written(entries.join(split, "segment", "left_semi"), "open")
+    entries = entries.join(split, "segment", "left_semi").join(sets.select(F.col("class").alias("of"), "odd"), F.col("set.class") == F.col("of"))
+    open_ = written(entries.select("segment", "set", "root", "odd"), "open")
     x, y = open_.alias("x"), open_.alias("y")
     apart = F.expr("x.segment = y.segment and x.set.class > y.set.class and x.root != y.root")
     sizes = F.expr(f"100 * least(x.set.size, y.set.size) >= {percent} * greatest(x.set.size, y.set.size)")
-    pairs = x.join(y, apart & sizes).select(F.col("x.set.class").alias("a"), F.col("y.set.class").alias("b")).distinct()
+    differing = " + ".join(f"bit_count(x.odd[{i}] ^ y.odd[{i}])" for i in range(8))
+    near = F.expr(f"({differing}) * {100 + percent} <= {100 - percent} * (x.set.size + y.set.size)")
+    pairs = x.join(y, apart & sizes & near).select(F.col("x.set.class").alias("a"), F.col("y.set.class").alias("b")).distinct()
     rest = linked(written(pairs.join(stars, ["a", "b"], "left_anti"), "rest"), "more_links")
     if not rest.isEmpty():
         groups = components(links.unionByName(rest), "a", "b")
@@ -222,3 +234,17 @@ def near_groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
 def near_groups_report(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return near_groups(read_table(spark, root, "documents"), n=4, percent=85)
+
+
+def drop_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One document of each group, the one with the smallest key, and all documents without shingles.
+
+    Of rows with equal keys and texts one stays. Rows without a key stay unless
+    all of them are copies of others.
+    """
+    found = near_groups(docs, n, percent, key, text)
+    if not found.where("n_shingles > 0").groupBy(key).count().where("count > 1").isEmpty():
+        docs = docs.dropDuplicates([key, text])
+    own = F.col(key).eqNullSafe(F.col("component_id"))
+    copies = found.groupBy(key).agg(F.bool_or(own).alias("stays")).where("not stays").select(F.col(key).alias("_copy"))
+    return docs.join(copies, F.col(key).eqNullSafe(F.col("_copy")), "left_anti")
