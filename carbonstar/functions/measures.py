@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # A measure is a number when, with surrounding spaces trimmed, it is an
 # optional minus sign, digits and an optional '.' fraction.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 KG_TYPE = "decimal(18,6)"
 MICROS_PER_DAY = 86_400_000_000
 

@@ -8,7 +8,8 @@ adaptive execution) and otherwise shuffles both sides. Reports that only
 need per-employee totals aggregate the facts per employee before joining:
 the aggregate is partitioned by person_id, so the join adds no shuffle, and
 the account that holds a tenth of all facts collapses to one row map-side.
-Other joins rely on adaptive skew-join splitting.
+Adaptive execution splits the other joins where both sides are plain shuffles;
+a join with an aggregate on its key is not among those (see `skew`).
 
 Every join is an inner or left equi-join on one key: a repeated dimension
 row multiplies the facts it matches, as the reports require.
@@ -58,13 +59,6 @@ def with_day(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     return facts.join(days, "date_id")
 
 
-def per_person_kg(facts: DataFrame) -> DataFrame:
-    """Per employee and kind: fact rows and exact kg sum (null when all null)."""
-    return facts.where(F.col("person_id").isNotNull()).groupBy("person_id", "kind").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("kg_co2e").alias("kg")
-    )
-
-
 def per_person_by_kind(facts: DataFrame) -> DataFrame:
     """Per employee: kg of trips and of purchases, and their row counts."""
     m = kind_is(MISSION)
@@ -75,4 +69,3 @@ def per_person_by_kind(facts: DataFrame) -> DataFrame:
         F.count(F.when(m, F.lit(1))).alias("mission_rows"),
         F.count(F.when(e, F.lit(1))).alias("equipment_rows"),
     )
-

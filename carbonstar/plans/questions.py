@@ -253,7 +253,7 @@ def office_share(
     totals = office_kg(star, start, end)
     company = tonnes(F.sum("kg").over(Window.partitionBy()))
     total_t = tonnes(F.col("kg"))
-    return totals.select("office", total_t.alias("total_t"), (total_t / company).alias("share"))
+    return totals.select("office", total_t.alias("total_t"), F.try_divide(total_t, company).alias("share"))
 
 
 def job_office_matrix(star: Star) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from carbonstar.functions.measures import sum_tonnes, sum_tonnes_or_zero, tonnes
 from carbonstar.functions.text import canonical_key
 from carbonstar.operators.components import connected_components
+from carbonstar.operators.skew import join_counted
 from carbonstar.operators.joins import trip_facts, with_trip
 from carbonstar.operators.ordered import exact_percentiles, ordered_positions
 from carbonstar.operators.ranking import asc, desc, first_k_within
@@ -82,7 +83,7 @@ def destination_pareto(star: Star, p: float = 0.8) -> DataFrame:
     )
     ranked = ordered_positions(totals, ["_g"], [desc("kg"), asc("destination")], value="kg")
     shares = ranked.withColumn(
-        "cum_share", F.col("running").cast("double") / F.col("group_total").cast("double")
+        "cum_share", F.try_divide(F.col("running").cast("double"), F.col("group_total").cast("double"))
     )
     cutoff = shares.groupBy("_g").agg(
         F.coalesce(
@@ -92,7 +93,7 @@ def destination_pareto(star: Star, p: float = 0.8) -> DataFrame:
     kept = shares.join(cutoff, "_g").where(F.col("position") <= F.col("_last"))
     return kept.select(
         F.col("position").cast("int"), "destination", tonnes(F.col("kg")).alias("total_t"), "cum_share"
-    )
+    ).orderBy("position")
 
 
 def top_travellers(star: Star, k: int = 10) -> DataFrame:
@@ -203,11 +204,11 @@ def transport_intensity(star: Star) -> DataFrame:
     )
     agg = rows.groupBy("transport").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum(F.col("distance_km").try_cast(KM_TYPE)).cast("double").alias("km"),
+        F.sum("distance_km").alias("km"),
         F.sum("kg_co2e").alias("_kg"),
     )
     return agg.select(
-        "transport", "trips", "km", tonnes(F.col("_kg")).alias("total_t"), (F.col("_kg").cast("double") / F.col("km")).alias("kg_per_km")
+        "transport", "trips", "km", tonnes(F.col("_kg")).alias("total_t"), F.try_divide(F.col("_kg").cast("double"), "km").alias("kg_per_km")
     )
 
 
@@ -223,7 +224,7 @@ def cotravel_groups(star: Star) -> DataFrame:
     edges = keyed.select("person_id", F.struct("date_id", "dest_key").alias("event"))
     comps = connected_components(edges, "person_id", "event")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return comps.join(sizes, "component").select(
+    return join_counted(comps, sizes, "component", "group_size", comps.count()).select(
         "person_id", F.col("component").alias("group_id"), "group_size"
     )
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_text_table(spark: SparkSession, path: str) -> DataFrame:
+def read_text_table(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Read a ';'-separated UTF-8 file (or folder) with a header, every column text.
 
     Columns are bound by header name, so callers select them by name whatever
     order they were written in. Values keep their surrounding spaces; an empty
-    field reads as null.
+    field reads as null. Quoted fields may hold line breaks only with
+    `line_breaks`, which reads each file in one task.
     """
     return (
         spark.read.option("header", True)
@@ -20,6 +21,7 @@ def read_text_table(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", line_breaks)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from carbonstar.functions.measures import (
@@ -77,9 +78,11 @@ def _publish_complete(path: str):
     return write
 
 
-def read_latest_publication(spark: SparkSession, path: str) -> DataFrame:
-    """The result published by the last completed micro-batch."""
-    all_batches = spark.read.parquet(path)
+def read_latest_publication(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The result published by the last completed micro-batch; no rows before the first."""
+    all_batches = _read_or_none(spark, path)
+    if all_batches is None:
+        return spark.createDataFrame([], schema)
     last = all_batches.agg(F.max("batch").alias("batch"))
     return all_batches.join(last, "batch", "left_semi").drop("batch")
 
@@ -106,7 +109,7 @@ def stream_office_totals(
     )
     path = f"{out_dir}/office_totals"
     _run(totals.writeStream.outputMode("complete").foreachBatch(_publish_complete(path)), f"{out_dir}/_checkpoint")
-    return read_latest_publication(spark, path)
+    return read_latest_publication(spark, path, totals.schema)
 
 
 def stream_monthly_missions_cutoff(
@@ -130,7 +133,7 @@ def stream_monthly_missions_cutoff(
     )
     path = f"{out_dir}/monthly_missions"
     _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_complete(path)), f"{out_dir}/_checkpoint")
-    return read_latest_publication(spark, path)
+    return read_latest_publication(spark, path, counts.schema)
 
 
 def stream_arrivals_weekly(
@@ -147,7 +150,7 @@ def stream_arrivals_weekly(
     out = weekly.select(F.col("w.start").alias("week_start"), "kind", "rows", "valid")
     path = f"{out_dir}/arrivals_weekly"
     _run(out.writeStream.outputMode("complete").foreachBatch(_publish_complete(path)), f"{out_dir}/_checkpoint")
-    return read_latest_publication(spark, path)
+    return read_latest_publication(spark, path, out.schema)
 
 
 # -------------------------------------------------------- appending sinks --

@@ -11,15 +11,6 @@ OFFICES = ("LOSANGELES", "PARIS", "LONDON", "NEWYORK", "SHANGHAI", "BERLIN")
 # Job titles that can be selected in the questions.
 JOBS = ("Business Executive", "Data Engineer", "Economist", "HRD")
 
-# Equipment types offered by the menu (never enforced as a filter).
-EQUIPMENT_TYPES = (
-    "PC fixe sans ecran",
-    "PC portable",
-    "Serveur",
-    "PC fixe tout-en-un",
-    "Ecran",
-)
-
 # Trip categories that can be selected in the questions.
 MISSION_TYPES = (
     "Vocational Training",
