@@ -7,12 +7,12 @@ reports, where every matching row counts on purpose).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonstar.functions.measures import is_number
+from carbonstar.operators.skew import join_split
 from carbonstar.sources.star import RAW_COLUMNS, RawStar
-from carbonstar.sources.workspace import shared_dir
 from carbonstar.vocab import EQUIPMENT, KINDS, MISSION
 
 FACT_COLUMNS = list(RAW_COLUMNS["emission_fact"])
@@ -33,11 +33,14 @@ def subject_keys(raw: RawStar) -> DataFrame:
 
 
 def with_existence(facts: DataFrame, raw: RawStar) -> DataFrame:
-    """Adds _has_person, _has_date and _has_subject (never null) to facts."""
+    """Adds _has_person, _has_date and _has_subject (never null) to facts.
+
+    A few employees may hold most facts, so those are looked up in several tasks.
+    """
     people = raw.personnel.select("person_id").distinct().withColumn("_has_person", F.lit(True))
     days = raw.calendar.select("date_id").distinct().withColumn("_has_date", F.lit(True))
     out = (
-        facts.join(people, "person_id", "left")
+        join_split(facts, people, "person_id", "emission_id", facts.count(), rows=100_000, how="left")
         .join(days, "date_id", "left")
         .join(subject_keys(raw), ["kind", "emission_id"], "left")
     )
@@ -73,8 +76,8 @@ def distinct_rows(facts: DataFrame) -> DataFrame:
 def latest_versions(facts: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest recorded_at.
 
-    An aggregate (max_by over the whole row), so Spark combines map-side and
-    never sorts a key's versions.
+    An aggregate (max_by over the whole row), so versions are combined before
+    the shuffle.
     """
     key = key or FACT_KEY
     cols = [c for c in facts.columns if c not in key]
@@ -82,75 +85,3 @@ def latest_versions(facts: DataFrame, key: list[str] | None = None) -> DataFrame
         F.max_by(F.struct(*cols), F.col("recorded_at")).alias("_row")
     )
     return latest.select(*key, "_row.*").select(*facts.columns)
-
-
-def bucket_of(key: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(buckets)).cast("int")
-
-
-def write_keyed_table(df: DataFrame, path: str, buckets: int, key: list[str] | None = None) -> None:
-    """Write a new current-version table hash-partitioned by key into `buckets`
-    folders; an existing table at `path` is left alone (an error)."""
-    key = key or FACT_KEY
-    (
-        df.withColumn("bucket", bucket_of(key, buckets))
-        .repartition("bucket")
-        .write.mode("errorifexists")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
-
-def read_keyed_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path).drop("bucket")
-
-
-def merge_latest(
-    spark: SparkSession, path: str, batch: DataFrame, buckets: int, key: list[str] | None = None
-) -> None:
-    """Upsert a batch into a keyed current-version table, in place.
-
-    Within the batch the latest row per key wins; a batch row replaces the
-    stored row only when its recorded_at is later, and is inserted when its
-    key is new. Most arriving rows are new emissions, so:
-
-    * rows whose key is not stored yet are appended to their bucket folders,
-      rewriting nothing;
-    * only the buckets holding keys that are already stored are read and
-      rewritten (dynamic partition overwrite), from a checkpoint, so the
-      write never reads the folders it replaces.
-
-    Stored keys are found with a key-only read of the touched buckets.
-    Merging the same batch again, or re-running an interrupted merge, leaves
-    the table unchanged: rows appended by an earlier attempt are stored keys
-    the next time, so their bucket is rewritten to one row per key.
-    """
-    key = key or FACT_KEY
-    shared_dir(spark)
-    incoming = latest_versions(batch, key).withColumn("bucket", bucket_of(key, buckets))
-    # The batch's schema reads the table even when it holds no file yet.
-    stored = spark.read.schema(incoming.schema).parquet(path)
-    touched = incoming.select("bucket").distinct()
-    stored_keys = stored.join(touched, "bucket", "left_semi").select(*key, "bucket").distinct()
-    known = incoming.join(stored_keys, [*key, "bucket"], "left_semi")
-    rewrite = known.select("bucket").distinct().withColumn("_rewrite", F.lit(True))
-    flagged = (
-        incoming.join(rewrite, "bucket", "left")
-        .withColumn("_rewrite", F.coalesce(F.col("_rewrite"), F.lit(False)))
-        .checkpoint(eager=True)
-    )
-    fresh = flagged.where(~F.col("_rewrite")).drop("_rewrite")
-    fresh.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(path)
-
-    replaced = stored.join(rewrite.drop("_rewrite"), "bucket", "left_semi")
-    offered = flagged.where(F.col("_rewrite")).drop("_rewrite", "bucket")
-    merged = latest_versions(replaced.drop("bucket").unionByName(offered), key)
-    merged = merged.withColumn("bucket", bucket_of(key, buckets)).checkpoint(eager=True)
-    (
-        merged.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )

@@ -30,17 +30,15 @@ from carbonstar.functions.measures import (
     is_number,
     micros,
     month_label,
-    sum_tonnes_where,
+    tonnes,
 )
 from carbonstar.operators.quality import (
     FACT_COLUMNS,
     classify_facts,
-    merge_latest,
-    read_keyed_table,
-    write_keyed_table,
-    latest_versions,
 )
 from carbonstar.operators.selection import kind_is, kind_known
+from carbonstar.operators.skew import spread_folders
+from carbonstar.sources.keyed_table import merge_latest, read_keyed_table
 from carbonstar.sources.star import RawStar, type_fact
 from carbonstar.vocab import EQUIPMENT, MISSION
 
@@ -100,16 +98,24 @@ def stream_office_totals(
     spark: SparkSession, source: str, personnel: DataFrame, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Running trip and equipment tonnes per stored office as facts arrive
-    (every matching personnel row counts). Returns the latest totals."""
-    facts = type_fact(fact_stream(spark, source, max_files_per_trigger).where(kind_known()))
-    joined = facts.join(personnel.select("person_id", "office"), "person_id")
-    totals = joined.groupBy("office").agg(
-        sum_tonnes_where(kind_is(MISSION)).alias("mission_t"),
-        sum_tonnes_where(kind_is(EQUIPMENT)).alias("equipment_t"),
-    )
+    (every matching personnel row counts). Returns the latest totals.
+
+    The stream keeps exact sums per employee; offices are looked up when a batch
+    is published, so an employee with very many facts is one row by then."""
+    facts = type_fact(fact_stream(spark, source, max_files_per_trigger).where(kind_known() & F.col("person_id").isNotNull()))
+    kinds = {"mission": MISSION, "equipment": EQUIPMENT}
+    sums = facts.groupBy("person_id").agg(*[F.sum(F.when(kind_is(k), F.col("kg_co2e"))).alias(name) for name, k in kinds.items()])
     path = f"{out_dir}/office_totals"
-    _run(totals.writeStream.outputMode("complete").foreachBatch(_publish_complete(path)), f"{out_dir}/_checkpoint")
-    return read_latest_publication(spark, path, totals.schema)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.join(personnel.select("person_id", "office"), "person_id").groupBy("office").agg(
+            *[F.coalesce(tonnes(F.sum(name)), F.lit(0.0)).alias(f"{name}_t") for name in kinds]
+        )
+        _publish_complete(path)(totals, batch_id)
+
+    _run(sums.writeStream.outputMode("complete").foreachBatch(publish), f"{out_dir}/_checkpoint")
+    schema = StructType([personnel.schema["office"]]).add("mission_t", "double").add("equipment_t", "double")
+    return read_latest_publication(spark, path, schema)
 
 
 def stream_monthly_missions_cutoff(
@@ -184,18 +190,18 @@ def stream_fact_dedup(
     path = f"{out_dir}/distinct_facts"
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates().withColumn("period", _period_index(granularity))
+        # Rows without a time have period 0.
+        rows = batch.dropDuplicates().withColumn("period", F.coalesce(_period_index(granularity), F.lit(0)))
+        periods = batch.select(_period_index(granularity)).distinct().count()
         stored = _read_or_none(spark, path)
         if stored is not None:
-            periods = rows.select("period").distinct()
-            earlier = stored.where(F.col("batch") < batch_id).join(periods, "period", "left_semi")
+            earlier = stored.where(F.col("batch") < batch_id).join(rows.select("period").distinct(), "period", "left_semi")
             same = rows["period"] == earlier["period"]
             for c in FACT_COLUMNS:
                 same = same & rows[c].eqNullSafe(earlier[c])
             rows = rows.join(earlier, same, "left_anti")
         (
-            rows.withColumn("batch", F.lit(batch_id))
-            .repartition("period")
+            spread_folders(rows.withColumn("batch", F.lit(batch_id)), "period", periods)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("period", "batch")
@@ -243,17 +249,9 @@ def stream_latest_version(
     path = f"{out_dir}/current_facts"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        try:
-            # With a declared schema this only fails when the folder is missing,
-            # not when an interrupted first write left it without files.
-            spark.read.schema(FACT_SCHEMA).parquet(path)
-        except AnalysisException:
-            write_keyed_table(latest_versions(batch), path, buckets)
-        else:
-            merge_latest(spark, path, batch, buckets)
+        merge_latest(batch.sparkSession, path, batch, buckets)
 
     _run(fact_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(upsert), f"{out_dir}/_checkpoint")
-    stored = _read_or_none(spark, path)
-    if stored is None:
+    if _read_or_none(spark, f"{path}/commits") is None:
         return spark.createDataFrame([], FACT_SCHEMA)
-    return read_keyed_table(spark, path).select(*FACT_COLUMNS)
+    return read_keyed_table(spark, path, spark.createDataFrame([], FACT_SCHEMA).schema).select(*FACT_COLUMNS)

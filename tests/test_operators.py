@@ -3,12 +3,15 @@
 import random
 import tempfile
 
-from pyspark.sql import Window
+import pytest
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from carbonstar.operators.components import connected_components
 from carbonstar.operators.ordered import exact_percentiles, ordered_positions
-from carbonstar.operators.quality import FACT_COLUMNS, latest_versions, merge_latest, read_keyed_table, write_keyed_table
+from carbonstar.operators.quality import FACT_COLUMNS, latest_versions
+from carbonstar.operators.skew import join_split
+from carbonstar.sources.keyed_table import merge_latest, read_keyed_table, write_keyed_table
 
 
 def _rows_with_hot_group(n=3000, seed=3):
@@ -118,11 +121,45 @@ def test_merge_is_idempotent_and_keeps_latest(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current"
     write_keyed_table(latest_versions(spark.createDataFrame(old, schema)), path, buckets=4)
     b = spark.createDataFrame(batch, schema)
-    merge_latest(spark, path, b, buckets=4)
+    merge_latest(spark, path, b)
     first = sorted(tuple(r) for r in read_keyed_table(spark, path).select(*FACT_COLUMNS).collect())
-    merge_latest(spark, path, b, buckets=4)
+    merge_latest(spark, path, b)
     second = sorted(tuple(r) for r in read_keyed_table(spark, path).select(*FACT_COLUMNS).collect())
     everything = spark.createDataFrame(old + batch, schema)
     want = sorted(tuple(r) for r in latest_versions(everything).collect())
     assert first == want == second
     assert {(r[0], r[3], r[4]) for r in first} == {(1, "mission", "9"), (2, "mission", "2.0"), (3, "mission", "1.0"), (1, "Mission", "1.0")}
+
+
+@pytest.mark.parametrize("finished_writes", [0, 1])
+def test_interrupted_merge_loses_nothing(spark, monkeypatch, finished_writes):
+    schema = "emission_id long, person_id long, date_id long, kind string, amount_kg string, recorded_at timestamp"
+    old = spark.createDataFrame([_fact(i, "mission", 0) for i in range(40)] + [_fact(None, None, 0)], schema)
+    batch = spark.createDataFrame([_fact(i, "mission", 3, "9") for i in range(30, 50)] + [_fact(None, None, 0)], schema)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current"
+    write_keyed_table(latest_versions(old), path, buckets=4)
+
+    def rows(df):
+        return sorted(map(str, df.select(*FACT_COLUMNS).collect()))
+
+    write, done = DataFrameWriter.parquet, []
+
+    def stopping(self, *args, **kwargs):
+        if len(done) == finished_writes:
+            raise KeyboardInterrupt
+        done.append(write(self, *args, **kwargs))
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            merge_latest(spark, path, batch)
+    assert rows(read_keyed_table(spark, path)) == rows(latest_versions(old))
+    merge_latest(spark, path, batch)
+    assert rows(read_keyed_table(spark, path)) == rows(latest_versions(old.unionByName(batch)))
+
+
+def test_split_join_keeps_rows_without_a_key(spark):
+    left = spark.createDataFrame([(1, i) for i in range(50)] + [(None, i) for i in range(50)] + [(2, 0), (3, 0)], "k int, v int")
+    right = spark.createDataFrame([(1, "a"), (2, "b")], "k int, found string")
+    got = join_split(left, right, "k", "v", 102, rows=10, how="left")
+    assert sorted(map(str, got.collect())) == sorted(map(str, left.join(right, "k", "left").collect()))
