@@ -22,6 +22,7 @@ from carbonstar.functions.measures import (
     tonnes,
 )
 from carbonstar.operators.joins import known_facts, purchase_facts, trip_facts, with_day, with_equipment
+from carbonstar.operators.quality import latest_versions
 from carbonstar.operators.ranking import leaders
 from carbonstar.operators.selection import kind_is, listed_staff
 from carbonstar.plans.dashboard import equipment_stats
@@ -172,3 +173,35 @@ def late_arrival_report(star: Star, late_after_days: int = 30) -> DataFrame:
         F.count(F.when(~ahead & ~late, F.lit(1))).alias("on_time"),
         F.count(F.when(late, F.lit(1))).alias("late"),
     )
+
+
+def office_intensity_monthly(star: Star) -> DataFrame:
+    """Tonnes per distinct employee of each listed office and month with
+    emissions, for comparing offices of different size. Employees without
+    emissions count too, so an office has the same number in every month."""
+    staff = listed_staff(star.personnel)
+    sizes = staff.groupBy("office").agg(F.count_distinct("person_id").alias("employees"))
+    monthly = dated_by_office(known_facts(star), star, staff).groupBy("office", "month").agg(sum_tonnes_or_zero("kg").alias("total_t"))
+    per_employee = F.try_divide("total_t", "employees").alias("t_per_employee")
+    return monthly.join(sizes, "office").select("office", "month", "employees", "total_t", per_employee)
+
+
+def equipment_replacement_cycle(star: Star) -> DataFrame:
+    """Full months between an employee's successive purchases of the same type
+    of equipment, to spot early replacements.
+
+    Only the latest version of a purchase counts. Types are compared without
+    surrounding spaces and in lower case. One row per employee, type and day;
+    the first has no months. Windows run over days with a purchase, which the
+    calendar bounds.
+    """
+    bought = latest_versions(purchase_facts(star).select("emission_id", "person_id", "date_id", "recorded_at"), ["emission_id"])
+    types = star.materiel.select("equipment_id", F.lower(F.trim("equipment_type")).alias("equipment_type")).dropna().distinct()
+    rows = with_equipment(with_day(bought.where(F.col("person_id").isNotNull()), star.calendar), types)
+    daily = rows.groupBy("person_id", "equipment_type", F.col("emission_date").alias("purchase_date")).agg(
+        F.count_distinct("emission_id").alias("purchases")
+    )
+    before = F.lag("purchase_date").over(Window.partitionBy("person_id", "equipment_type").orderBy("purchase_date"))
+    months = 12 * (F.year("purchase_date") - F.year("before")) + F.month("purchase_date") - F.month("before")
+    unfinished = (F.dayofmonth("purchase_date") < F.dayofmonth("before")).cast("int")
+    return daily.withColumn("before", before).withColumn("months_since_prev", (months - unfinished).cast("int")).drop("before")

@@ -117,6 +117,14 @@ def office_year_change(spark: SparkSession, root: str) -> DataFrame:
     return trends.office_year_change(_star(spark, root))
 
 
+def office_intensity_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return trends.office_intensity_monthly(_star(spark, root))
+
+
+def equipment_replacement_cycle(spark: SparkSession, root: str) -> DataFrame:
+    return trends.equipment_replacement_cycle(_star(spark, root))
+
+
 def office_running_total(spark: SparkSession, root: str) -> DataFrame:
     return trends.office_running_total(_star(spark, root))
 
