@@ -13,8 +13,11 @@ under their shared key once.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
+from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +56,7 @@ def _hash(token: str) -> int:
 
 
 def template_windows(texts: list[str], forms: Memo):
-    """Row, position and hash of every window, whether each word is a placeholder, and the words of each text."""
+    """Row, position and hash of every window; each word's template hash and whether it is a placeholder; each text's start and words."""
     number: dict[str, int] = {}
     split = [t.split() for t in texts]
     words = np.fromiter((number.setdefault(w, len(number)) for ws in split for w in ws), np.int64)
@@ -76,32 +79,133 @@ def template_windows(texts: list[str], forms: Memo):
     total ^= total >> np.uint64(29)
     # Windows stay inside a text, and at least half of one is words.
     good = np.flatnonzero((row[:n] == row[WINDOW - 1 :][:n]) & (slots <= WINDOW // 2)) if n else np.zeros(0, int)
-    return row[good], good - first[row[good]], total[good].view(np.int64), slot, first, split
+    return row[good], good - first[row[good]], total[good].view(np.int64), token, slot, first, split
 
 
-def _windows(docs: DataFrame, key: str, text: str, wanted: np.ndarray | None) -> DataFrame:
-    """Rows of (key, at, window, values): values are what stands at the placeholders, by word position."""
+def _value(word: str) -> str:
+    return word.strip(_EDGES).lower()
+
+
+def _questions(benchmark: DataFrame, item: str, text: str) -> DataFrame:
+    """Rows of (item, template, asked, windows): asked is what stands at the placeholders, by word position."""
+    kind = benchmark.schema[item].dataType.simpleString()
+    places = pa.list_(pa.struct([("item_at", pa.int32()), ("window", pa.int64())]))
+
+    def start():
+        forms = Memo(_forms)
+
+        def work(batch, texts):
+            row, at, window, token, slot, first, split = template_windows(texts, forms)
+            ends = np.searchsorted(row, np.arange(len(texts) + 1))
+            templates, asked, windows = [], [], []
+            for r, words in enumerate(split):
+                own = slice(first[r], first[r] + len(words))
+                templates.append(int.from_bytes(hashlib.blake2b(token[own].tobytes(), digest_size=8).digest(), signed=True))
+                asked.append([_value(w) if is_slot else None for w, is_slot in zip(words, slot[own], strict=True)])
+                found = slice(ends[r], ends[r + 1])
+                windows.append([{"item_at": a, "window": w} for a, w in zip(at[found].tolist(), window[found].tolist(), strict=True)])
+            columns = [batch.column(item), pa.array(templates, pa.int64()), pa.array(asked, pa.list_(pa.string())), pa.array(windows, places)]
+            return pa.RecordBatch.from_arrays(columns, ["item", "template", "asked", "windows"])
+
+        return work
+
+    schema = f"item {kind}, template bigint, asked array<string>, windows array<struct<item_at:int,window:bigint>>"
+    return rows_from_text(benchmark, schema, start, columns=[item], text=text)
+
+
+def _windows(docs: DataFrame, key: str, text: str, wanted: np.ndarray) -> DataFrame:
+    """Rows of (key, doc, at, window, values): values are the window's words at placeholders, and null for the others."""
     kind = docs.schema[key].dataType.simpleString()
-    shared = None if wanted is None else docs.sparkSession.sparkContext.broadcast(wanted)
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def start():
         forms = Memo(_forms)
 
         def work(batch, texts):
-            row, at, window, slot, first, split = template_windows(texts, forms)
-            if shared is not None:
-                hit = shared.value[window & (SLOTS - 1)]
-                row, at, window = row[hit], at[hit], window[hit]
+            row, at, window, _, slot, first, split = template_windows(texts, forms)
+            hit = shared.value[window & (SLOTS - 1)]
+            row, at, window = row[hit], at[hit], window[hit]
             values = [
-                [split[r][p + i].strip(_EDGES).lower() for i in range(WINDOW) if slot[first[r] + p + i]]
+                [_value(split[r][p + i]) if slot[first[r] + p + i] else None for i in range(WINDOW)]
                 for r, p in zip(row.tolist(), at.tolist(), strict=True)
             ]
-            columns = [batch.column(key).take(pa.array(row)), pa.array(at, pa.int32()), pa.array(window), pa.array(values, pa.list_(pa.string()))]
-            return pa.RecordBatch.from_arrays(columns, ["key", "at", "window", "values"])
+            columns = [*(batch.column(c).take(pa.array(row)) for c in (key, "_doc")), pa.array(at, pa.int32()), pa.array(window), pa.array(values, pa.list_(pa.string()))]
+            return pa.RecordBatch.from_arrays(columns, ["key", "doc", "at", "window", "values"])
 
         return work
 
-    return rows_from_text(docs, f"key {kind}, at int, window bigint, values array<string>", start, columns=[key], text=text)
+    docs = docs.withColumn("_doc", F.xxhash64(text))
+    return rows_from_text(docs, f"key {kind}, doc bigint, at int, window bigint, values array<string>", start, columns=[key, "_doc"], text=text)
+
+
+def passages(hits: list[tuple], least: float) -> Iterator[list[list[tuple]]]:
+    """Passages with at least `least` windows of an item, as pieces of equal distance to it.
+
+    Hits are (position in the document, position in the item, values). A word
+    more or less in the document changes the distance, so besides each distance
+    alone, pieces at neighbouring distances that follow each other count together.
+    """
+    hits = sorted(hits, key=lambda h: h[:2])
+    pieces = defaultdict(list)
+    for hit in hits:
+        pieces[hit[0] - hit[1]].append(hit)
+    yield from ([piece] for piece in pieces.values() if len(piece) >= least)
+    if len(pieces) == 1:
+        return
+    # The best chain up to each hit: two points for a window, less one for a changed distance.
+    points, before, last = [], [], {}
+    for n, (at, item_at, _) in enumerate(hits):
+        best, link = 2, None
+        for distance in range(at - item_at - WINDOW + 1, at - item_at + WINDOW):
+            m = last.get(distance)
+            if m is not None and hits[m][0] < at and hits[m][1] < item_at:
+                gained = points[m] + (2 if distance == at - item_at else 1)
+                if gained > best:
+                    best, link = gained, m
+        points.append(best)
+        before.append(link)
+        last[at - item_at] = n
+    for n in set(range(len(hits))).difference(before):
+        chain = []
+        while n is not None:
+            if chain and chain[-1][-1][0] - chain[-1][-1][1] == hits[n][0] - hits[n][1]:
+                chain[-1].append(hits[n])
+            else:
+                chain.append([hits[n]])
+            n = before[n]
+        if len(chain) > 1 and sum(map(len, chain)) >= least:
+            yield [piece[::-1] for piece in reversed(chain)]
+
+
+def _said(pieces: list[list[tuple]]) -> frozenset:
+    """(position in the item, value, whether an edit may have cut the value) of a passage's placeholders."""
+    said = set()
+    for piece in pieces:
+        edges = (piece[0][1], piece[-1][1] + WINDOW - 1) if len(pieces) > 1 else ()
+        said.update((at + i, v, at + i in edges) for _, at, values in piece for i, v in enumerate(values) if v is not None)
+    return frozenset(said)
+
+
+def _passages(hits: DataFrame, share: float) -> DataFrame:
+    """Rows of (key, template, of, n_windows, said) for the passages in each row's hits."""
+    kind = hits.schema["key"].dataType.simpleString()
+    value = pa.struct([("place", pa.int32()), ("value", pa.string()), ("edge", pa.bool_())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, counts, values = [], [], []
+            for r, (of, found) in enumerate(zip(batch.column("of").to_pylist(), batch.column("hits").to_pylist(), strict=True)):
+                found = [(h["at"], h["item_at"], h["values"]) for h in found]
+                for n, said in {(sum(map(len, p)), _said(p)) for p in passages(found, share * of)}:
+                    rows.append(r)
+                    counts.append(n)
+                    values.append([dict(zip(("place", "value", "edge"), v, strict=True)) for v in sorted(said)])
+            columns = [batch.column(c).take(pa.array(rows, pa.int32())) for c in ("key", "template", "of")]
+            columns += [pa.array(counts, pa.int64()), pa.array(values, pa.list_(value))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "template", "of", "n_windows", "said"])
+
+    schema = f"key {kind}, template bigint, of int, n_windows bigint, said array<struct<place:int,value:string,edge:boolean>>"
+    return hits.select("key", "template", "of", "hits").mapInArrow(run, schema)
 
 
 def find_leaks(
@@ -113,24 +217,20 @@ def find_leaks(
     questions with changed numbers, names or units. Of equal templates in the
     benchmark, the smallest item is named.
     """
-    items = _windows(benchmark, item, text, None).withColumnsRenamed({"key": "item", "values": "asked"})
-    slots = items.select((F.col("window").bitwiseAND(SLOTS - 1)).alias("slot")).distinct().toPandas()
+    questions = _questions(benchmark, item, text).where(F.size("windows") > 0)
+    windows = questions.select("template", F.size("windows").alias("of"), F.inline("windows")).distinct()
+    slots = windows.select((F.col("window").bitwiseAND(SLOTS - 1)).alias("slot")).distinct().toPandas()
     wanted = np.zeros(SLOTS, bool)
     wanted[slots.slot.to_numpy(np.int64)] = True
-    sizes = items.groupBy("item").agg(F.count("*").alias("of"), F.xxhash64(F.array_sort(F.collect_list("window"))).alias("template"))
-    sizes = sizes.groupBy("template").agg(F.min("item").alias("item"), F.min("of").alias("of"))
-    items = items.join(sizes.select("item", "of"), "item")
-    hits = _windows(docs, key, text, wanted).join(items.withColumnRenamed("at", "item_at"), "window")
-    # A passage keeps its distance to the item; each window has as many values on both sides.
-    passage = ["key", "item", "of", (F.col("at") - F.col("item_at")).alias("shift")]
-    pairs = hits.select(*passage, "item_at", F.explode_outer(F.arrays_zip("asked", "values")).alias("pair"))
-    found = pairs.groupBy("key", "item", "of", "shift").agg(
-        F.count_distinct("item_at").alias("n_windows"),
-        F.size(F.collect_set("pair")).alias("changes"),
-        F.size(F.collect_set("pair.asked")).alias("asked"),
-        F.coalesce(F.bool_and(F.col("pair.asked") == F.col("pair.values")), F.lit(True)).alias("same_values"),
-    )
-    found = found.where((F.col("changes") == F.col("asked")) & (F.col("n_windows") >= share * F.col("of")))
+    hits = _windows(docs, key, text, wanted).join(windows, "window").groupBy("key", "doc", "template", "of")
+    hits = hits.agg(F.collect_set(F.struct("at", "item_at", "values")).alias("hits"))
+    found = _passages(hits.where(F.size(F.array_distinct("hits.item_at")) >= share * F.col("of")), share)
+    versions = questions.groupBy("template").agg(F.min_by("asked", "item").alias("asked"), F.min("item").alias("item"))
+    pairs = F.transform("said", lambda s: F.struct(F.get("asked", s["place"]).alias("asked"), s["value"].alias("value"), s["edge"].alias("edge")))
+    found = found.join(versions, "template").withColumn("pairs", pairs)
+    whole = F.array_distinct(F.filter("pairs", lambda p: ~p["edge"]))
+    found = found.where(F.size(whole) == F.size(F.array_distinct(F.transform(whole, lambda p: p["asked"]))))
+    found = found.withColumn("same_values", F.forall("pairs", lambda p: p["asked"] == p["value"]))
     best = F.max_by(F.struct("n_windows", "same_values", (F.col("n_windows") / F.col("of")).alias("share")), F.struct("n_windows", "same_values"))
     return found.groupBy("key", "item").agg(best.alias("best")).select(
         F.col("key").alias(key), F.col("item").alias(item), "best.n_windows", "best.share", "best.same_values"
