@@ -214,8 +214,9 @@ def find_leaks(
     """Documents with at least `share` of an item's windows in one passage.
 
     Returns (key, item, n_windows, share, same_values); same_values is false for
-    questions with changed numbers, names or units. Of equal templates in the
-    benchmark, the smallest item is named.
+    questions with changed numbers, names or units. Of items with equal templates,
+    a passage names the one with its own values, or else the smallest that it can
+    come from.
     """
     questions = _questions(benchmark, item, text).where(F.size("windows") > 0)
     windows = questions.select("template", F.size("windows").alias("of"), F.inline("windows")).distinct()
@@ -225,12 +226,14 @@ def find_leaks(
     hits = _windows(docs, key, text, wanted).join(windows, "window").groupBy("key", "doc", "template", "of")
     hits = hits.agg(F.collect_set(F.struct("at", "item_at", "values")).alias("hits"))
     found = _passages(hits.where(F.size(F.array_distinct("hits.item_at")) >= share * F.col("of")), share)
-    versions = questions.groupBy("template").agg(F.min_by("asked", "item").alias("asked"), F.min("item").alias("item"))
+    versions = questions.groupBy("template", "asked").agg(F.min("item").alias("item"))
     pairs = F.transform("said", lambda s: F.struct(F.get("asked", s["place"]).alias("asked"), s["value"].alias("value"), s["edge"].alias("edge")))
     found = found.join(versions, "template").withColumn("pairs", pairs)
     whole = F.array_distinct(F.filter("pairs", lambda p: ~p["edge"]))
     found = found.where(F.size(whole) == F.size(F.array_distinct(F.transform(whole, lambda p: p["asked"]))))
     found = found.withColumn("same_values", F.forall("pairs", lambda p: p["asked"] == p["value"]))
+    named = F.min(F.struct((~F.col("same_values")).alias("changed"), "item")).alias("named")
+    found = found.groupBy("key", "template", "of", "n_windows", "said").agg(named).select("*", "named.item", (~F.col("named.changed")).alias("same_values"))
     best = F.max_by(F.struct("n_windows", "same_values", (F.col("n_windows") / F.col("of")).alias("share")), F.struct("n_windows", "same_values"))
     return found.groupBy("key", "item").agg(best.alias("best")).select(
         F.col("key").alias(key), F.col("item").alias(item), "best.n_windows", "best.share", "best.same_values"

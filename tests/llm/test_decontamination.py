@@ -20,3 +20,10 @@ def test_a_word_more_or_less_hides_no_question(spark):
     texts += [" ".join(words[:i] + words[i + 1 :]) for i in range(len(words))]
     assert {d for d, _ in leaks(spark, texts, [(1, QUESTION)])} == set(range(len(texts)))
     assert leaks(spark, [QUESTION.replace("Tom", "Anna Miller"), QUESTION], [(1, QUESTION)]) == {(0, 1): False, (1, 1): True}
+
+
+def test_items_that_differ_in_numbers_are_told_apart(spark):
+    text = "Someone puts {} apples and {} pears into the basket, how many pieces of fruit are in there now?"
+    items = [(1, text.format(5, 5)), (2, text.format(7, 3)), (3, text.format(8, 4)), (4, text.format(7, 3))]
+    texts = [text.format(7, 3), text.format(8, 4), text.format(9, 9), text.format(6, 2), f"{text.format(5, 5)} {text.format(8, 4)}"]
+    assert leaks(spark, texts, items) == {(0, 2): True, (1, 3): True, (2, 1): False, (3, 2): False, (4, 1): True, (4, 3): True}
