@@ -6,8 +6,9 @@ document shares with a benchmark item are joined by hash. What stands at the
 placeholders must then change consistently: a value of the item may turn into
 another one, but always into the same one.
 
-Items with fewer words than a window can't be told from common prose and match
-nothing. Null and empty texts have no windows. Repeated documents are reported
+Items with fewer than two such windows, because they are short or mostly
+placeholders, are also found by their whole sequence of words. Null and empty
+texts, and items without a word, match nothing. Repeated documents are reported
 under their shared key once.
 """
 
@@ -36,6 +37,7 @@ UNITS = frozenset(
 )
 _EDGES = " \"'.,;:!?#$&*|()<>[]{}«»“”-_"
 _DIGIT = re.compile(r"\d")
+_FACTOR = 0x9E3779B97F4A7C15
 _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
 
 
@@ -86,40 +88,77 @@ def _value(word: str) -> str:
     return word.strip(_EDGES).lower()
 
 
+def _plain_hash(word: str) -> int:
+    """Zero for signs that stand alone."""
+    return _hash(value) if (value := _value(word)) else 0
+
+
+def sequences(words: list[str], lengths: list[int] | None, plain: Memo) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length, the hashes of all sequences of so many words; by default, of the whole text alone."""
+    hashes = np.fromiter(map(plain.__getitem__, words), np.uint64, len(words))
+    hashes = hashes[hashes != 0]
+    # Sums of hashes times rising powers; an odd factor has an inverse, which takes a sequence's place out of its sum.
+    powers, inverse = (np.cumprod(np.full(len(hashes) + 1, f, np.uint64)) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1])])
+    for n in [len(hashes)] if lengths is None else lengths:
+        if 0 < n <= len(hashes):
+            total = (sums[n:] - sums[:-n]) * inverse[: len(sums) - n] + np.uint64(n)
+            total = (total ^ total >> np.uint64(32)) * np.uint64(_FACTOR)
+            yield n, (total ^ total >> np.uint64(29)).view(np.int64)
+
+
 def _questions(benchmark: DataFrame, item: str, text: str) -> DataFrame:
-    """Rows of (item, template, asked, windows): asked is what stands at the placeholders, by word position."""
+    """Rows of (item, template, asked, words, windows): asked is what stands at the placeholders, by word position.
+
+    For a sequence of plain words, `words` is its length, and it counts as one window.
+    """
     kind = benchmark.schema[item].dataType.simpleString()
     places = pa.list_(pa.struct([("item_at", pa.int32()), ("window", pa.int64())]))
 
     def start():
-        forms = Memo(_forms)
+        forms, plain = Memo(_forms), Memo(_plain_hash)
 
         def work(batch, texts):
             row, at, window, token, slot, first, split = template_windows(texts, forms)
             ends = np.searchsorted(row, np.arange(len(texts) + 1))
-            templates, asked, windows = [], [], []
+            rows, templates, asked, lengths, windows = [], [], [], [], []
             for r, words in enumerate(split):
+                if ends[r + 1] - ends[r] < 2:
+                    for n, (whole,) in sequences(words, None, plain):
+                        rows.append(r)
+                        templates.append(int(whole))
+                        asked.append([])
+                        lengths.append(n)
+                        windows.append([{"item_at": 0, "window": int(whole)}])
+                if ends[r + 1] == ends[r]:
+                    continue
                 own = slice(first[r], first[r] + len(words))
+                rows.append(r)
+                lengths.append(None)
                 templates.append(int.from_bytes(hashlib.blake2b(token[own].tobytes(), digest_size=8).digest(), signed=True))
                 asked.append([_value(w) if is_slot else None for w, is_slot in zip(words, slot[own], strict=True)])
                 found = slice(ends[r], ends[r + 1])
                 windows.append([{"item_at": a, "window": w} for a, w in zip(at[found].tolist(), window[found].tolist(), strict=True)])
-            columns = [batch.column(item), pa.array(templates, pa.int64()), pa.array(asked, pa.list_(pa.string())), pa.array(windows, places)]
-            return pa.RecordBatch.from_arrays(columns, ["item", "template", "asked", "windows"])
+            columns = [batch.column(item).take(pa.array(rows, pa.int32())), pa.array(templates, pa.int64()), pa.array(asked, pa.list_(pa.string()))]
+            columns += [pa.array(lengths, pa.int32()), pa.array(windows, places)]
+            return pa.RecordBatch.from_arrays(columns, ["item", "template", "asked", "words", "windows"])
 
         return work
 
-    schema = f"item {kind}, template bigint, asked array<string>, windows array<struct<item_at:int,window:bigint>>"
+    schema = f"item {kind}, template bigint, asked array<string>, words int, windows array<struct<item_at:int,window:bigint>>"
     return rows_from_text(benchmark, schema, start, columns=[item], text=text)
 
 
-def _windows(docs: DataFrame, key: str, text: str, wanted: np.ndarray) -> DataFrame:
-    """Rows of (key, doc, at, window, values): values are the window's words at placeholders, and null for the others."""
+def _windows(docs: DataFrame, key: str, text: str, wanted: np.ndarray, lengths: list[int]) -> DataFrame:
+    """Rows of (key, doc, at, window, values): values are the window's words at placeholders, and null for the others.
+
+    Sequences of plain words of the given lengths are windows without values.
+    """
     kind = docs.schema[key].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def start():
-        forms = Memo(_forms)
+        forms, plain = Memo(_forms), Memo(_plain_hash)
 
         def work(batch, texts):
             row, at, window, _, slot, first, split = template_windows(texts, forms)
@@ -129,6 +168,13 @@ def _windows(docs: DataFrame, key: str, text: str, wanted: np.ndarray) -> DataFr
                 [_value(split[r][p + i]) if slot[first[r] + p + i] else None for i in range(WINDOW)]
                 for r, p in zip(row.tolist(), at.tolist(), strict=True)
             ]
+            if lengths:  # one place of each sequence is enough
+                pairs = [(r, found) for r, words in enumerate(split) for _, found in sequences(words, lengths, plain)]
+                pairs = [(r, np.unique(found[shared.value[found & (SLOTS - 1)]])) for r, found in pairs]
+                row = np.concatenate([row, *(np.full(len(found), r) for r, found in pairs)])
+                window = np.concatenate([window, *(found for _, found in pairs)])
+                at = np.append(at, np.zeros(len(row) - len(at), np.int64))
+                values += [[]] * (len(row) - len(values))
             columns = [*(batch.column(c).take(pa.array(row)) for c in (key, "_doc")), pa.array(at, pa.int32()), pa.array(window), pa.array(values, pa.list_(pa.string()))]
             return pa.RecordBatch.from_arrays(columns, ["key", "doc", "at", "window", "values"])
 
@@ -211,19 +257,20 @@ def _passages(hits: DataFrame, share: float) -> DataFrame:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, share: float = 0.5, key: str = "doc_id", item: str = "item_id", text: str = "text"
 ) -> DataFrame:
-    """Documents with at least `share` of an item's windows in one passage.
+    """Documents with at least `share` of an item's windows, or all of its words, in one passage.
 
     Returns (key, item, n_windows, share, same_values); same_values is false for
     questions with changed numbers, names or units. Of items with equal templates,
     a passage names the one with its own values, or else the smallest that it can
     come from.
     """
-    questions = _questions(benchmark, item, text).where(F.size("windows") > 0)
+    questions = _questions(benchmark, item, text)
+    lengths = [r["words"] for r in questions.where("words is not null").select("words").distinct().collect()]
     windows = questions.select("template", F.size("windows").alias("of"), F.inline("windows")).distinct()
     slots = windows.select((F.col("window").bitwiseAND(SLOTS - 1)).alias("slot")).distinct().toPandas()
     wanted = np.zeros(SLOTS, bool)
     wanted[slots.slot.to_numpy(np.int64)] = True
-    hits = _windows(docs, key, text, wanted).join(windows, "window").groupBy("key", "doc", "template", "of")
+    hits = _windows(docs, key, text, wanted, lengths).join(windows, "window").groupBy("key", "doc", "template", "of")
     hits = hits.agg(F.collect_set(F.struct("at", "item_at", "values")).alias("hits"))
     found = _passages(hits.where(F.size(F.array_distinct("hits.item_at")) >= share * F.col("of")), share)
     versions = questions.groupBy("template", "asked").agg(F.min("item").alias("item"))

@@ -27,3 +27,9 @@ def test_items_that_differ_in_numbers_are_told_apart(spark):
     items = [(1, text.format(5, 5)), (2, text.format(7, 3)), (3, text.format(8, 4)), (4, text.format(7, 3))]
     texts = [text.format(7, 3), text.format(8, 4), text.format(9, 9), text.format(6, 2), f"{text.format(5, 5)} {text.format(8, 4)}"]
     assert leaks(spark, texts, items) == {(0, 2): True, (1, 3): True, (2, 1): False, (3, 2): False, (4, 1): True, (4, 3): True}
+
+
+def test_short_items_and_lists_are_found_word_for_word(spark):
+    items = [(1, "Who wrote Faust?"), (2, "Add 3 4 5 6 7 8 9 10 11 12."), (3, "Which river flows through the city of Ulm?"), (4, "?"), (5, None)]
+    texts = ["He asked: who wrote Faust? Nobody.", "Who wrote it?", "Now add 3 4 5 6 7 8 9 10 11 12", "Add 3 4 5 6 7 8 9 10 11 13.", "Question Which river flows through the city of Ulm", "?", None]
+    assert leaks(spark, texts, items) == {(0, 1): True, (2, 2): True, (4, 3): True}
