@@ -19,7 +19,7 @@ import json
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -82,13 +82,22 @@ class _Bytes:
             self.data = self.data[n:]
 
 
+def _head(first: Callable[[int], bytes]) -> bytes:
+    """A record's start with all of its headers; `first` returns so many of its bytes."""
+    n = HEAD_BYTES
+    while len(start := first(n)) == n and start.startswith(b"WARC/") and b"\r\n\r\n" not in start:
+        n *= 2
+    return start
+
+
 def _members(source: _Bytes) -> Iterator[tuple[bytes, callable]]:
     """The first bytes of each record, and a function for all of them."""
     while head := source.peek(_GZIP.size):
         if head[:4] == b"\x1f\x8b\x08\x04" and head[12:14] == b"CS":
             size = _GZIP.unpack(head)[-1]
-            member = source.peek(min(size, HEAD_BYTES))
-            yield zlib.decompressobj(31).decompress(member, HEAD_BYTES), lambda size=size: zlib.decompress(source.peek(size), 31)
+            # Deflated data is never twice as long as what it holds.
+            start = _head(lambda n, size=size: zlib.decompressobj(31).decompress(source.peek(min(size, 2 * n)), n))
+            yield start, lambda size=size: zlib.decompress(source.peek(size), 31)
             source.skip(size)
         elif head[:2] == b"\x1f\x8b":  # of another writer: only inflating it tells where it ends
             inflate, parts = zlib.decompressobj(31), []
@@ -97,7 +106,7 @@ def _members(source: _Bytes) -> Iterator[tuple[bytes, callable]]:
                 source.skip(len(some) - len(inflate.unused_data))
             yield (data := b"".join(parts)), lambda data=data: data
         else:
-            start = source.peek(HEAD_BYTES)
+            start = _head(source.peek)
             fields, at = _fields(start)
             size = at + int(fields.get("content-length", 0)) + 4
             yield start, lambda size=size: source.peek(size)
@@ -108,7 +117,7 @@ def _fields(data: bytes) -> tuple[dict[str, str], int]:
     """Header fields by lower-case name, and where the block starts."""
     end = data.find(b"\r\n\r\n")
     if not data.startswith(b"WARC/") or end < 0:
-        raise ValueError("not a WARC record, or its headers are longer than 16 KiB")
+        raise ValueError("not a WARC record, or its headers have no end")
     pairs = (line.partition(":") for line in data[:end].decode("utf-8", "replace").split("\r\n")[1:])
     return {name.strip().lower(): value.strip() for name, _, value in pairs}, end + 4
 
@@ -169,7 +178,7 @@ class WarcReader(DataSourceReader):
             with store.open_input_file(path) as file:
                 for row in read_records(file, self.wanted, self.payloads):
                     rows.append(row)
-                    size += 500 + len(row["payload"] or b"")
+                    size += 500 + len(row["target_uri"] or "") + len(row["payload"] or b"")
                     if size > BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _ARROW)
                         rows, size = [], 0

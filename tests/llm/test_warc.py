@@ -48,3 +48,14 @@ def test_header_predicates_reach_the_scan_and_foreign_archives_are_read(spark, t
 def test_no_pages(spark, tmp_path):
     warc.archive_pages(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "c"))
     assert warc.read_archives(spark, str(tmp_path / "c")).count() == 0
+
+
+def test_headers_of_any_length(spark, tmp_path):
+    urls = {1: "data:text/plain," + "".join(hashlib.sha256(b"%d" % i).hexdigest() for i in range(3000)), 2: "http://a/" + "b" * 16_384, 3: "u"}
+    pages = spark.createDataFrame([(i, url, f"page {i}") for i, url in urls.items()], "page_id long, url string, html string")
+    warc.archive_pages(pages, str(tmp_path / "d"))
+    for file in (tmp_path / "d").glob("*.warc.gz"):
+        (tmp_path / f"{file.stem}").write_bytes(gzip.decompress(file.read_bytes()))
+    for folder in (tmp_path / "d", tmp_path):
+        found = warc.read_archives(spark, str(folder)).select("record_id", "target_uri", "payload").collect()
+        assert {(r[0], r[1], bytes(r[2])) for r in found} == {(f"<urn:page:{i}>", url, b"page %d" % i) for i, url in urls.items()}
