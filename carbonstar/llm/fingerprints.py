@@ -6,7 +6,7 @@ runs in their text order, and the hash of that pair is the bin's sign. Texts
 with the same words in another order therefore differ.
 
 A null text counts as empty and has an empty fingerprint. Equal texts have equal
-fingerprints. A text with few spaces is cut into characters instead of words.
+fingerprints. Parts without spaces that are too long for a word are cut into characters.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from carbonstar.llm.texts import read_table
 
 BINS, RUN = 64, 3
+#: The most characters of a word.
+LONGEST = 64
 _LOWEST = -(2**63)
 
 
@@ -27,8 +29,9 @@ def add_signs(df: DataFrame, text: str, signs: str) -> DataFrame:
     array would otherwise build that array again for each element.
     """
     words, runs, marks = (f"{signs}_{step}" for step in ("words", "runs", "marks"))
-    by_space = F.split(text, " ")
-    cut = F.when(F.length(text) > 64 * F.size(by_space), F.split(text, "")).otherwise(by_space)
+    df = df.withColumn(words, F.split(text, " "))
+    cut = F.flatten(F.transform(words, lambda w: F.when(F.length(w) > LONGEST, F.split(w, "")).otherwise(F.array(w))))
+    cut = F.when(F.exists(words, lambda w: F.length(w) > LONGEST), cut).otherwise(F.col(words))
     df = df.withColumn(words, F.when(F.length(text) > 0, F.transform(cut, lambda w: F.xxhash64(w))).otherwise(F.array().cast("array<bigint>")))
 
     def run(i: Column) -> Column:
