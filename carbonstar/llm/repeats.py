@@ -50,28 +50,24 @@ def joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join([*data, bytes(_ROOM)]), np.uint8), np.cumsum([0, *map(len, data)])
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(29))
-
-
 def _words(data: np.ndarray, offset: int = 0) -> np.ndarray:
     """The eight bytes from each byte on, as a number."""
     return np.ndarray((len(data) - _ROOM,), "<u8", data, offset, (1,))
 
 
 def short_hashes(data: np.ndarray) -> np.ndarray:
-    """63 bits for the short string at each byte."""
-    return _mixed(_words(data) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(1)
+    """31 bits for the short string at each byte."""
+    words = _words(data)
+    return ((words ^ (words >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.uint32)
 
 
 def runs(data: np.ndarray, starts: np.ndarray, length: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Neighbouring suffixes with the same first short string: its hash, the first suffix and their number."""
     n = len(data) - _ROOM
     if n < length:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
     least = short_hashes(data)
-    least |= frequent[(least & np.uint64(SLOTS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(63)
+    least |= frequent[least & np.uint32(SLOTS - 1)].astype(np.uint32) << np.uint32(31)
     held, window = 1, length - SHORT + 1
     while held < window:
         step = min(held, window - held)
@@ -103,7 +99,7 @@ def frequent_shorts(docs: DataFrame) -> tuple[np.ndarray, int]:
             for part in slices(batch, "text"):
                 data, _ = joined(part.column("text"))
                 size += len(data) - _ROOM
-                counts += np.bincount((short_hashes(data) & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
+                counts += np.bincount(short_hashes(data) & np.uint32(SLOTS - 1), minlength=SLOTS)
         # What a task leaves out is too little to make a slot frequent.
         often = np.flatnonzero(counts > max(1, OFTEN * size // SLOTS // 2))
         yield pa.RecordBatch.from_arrays([pa.array(np.append(often, -1)), pa.array(np.append(counts[often], size))], ["slot", "n"])
@@ -150,7 +146,7 @@ def deal(docs: DataFrame, length: int, frequent: np.ndarray, bins: int) -> DataF
                 strings = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(text)])
                 _, first, code = np.unique(strings.dictionary_encode().indices.to_numpy(), return_index=True, return_inverse=True)
                 bytes_ = np.where(order[row] > order[row[first[code]]], 0, suffixes + length - 1)
-                dealt = (short % np.uint64(bins)).astype(np.int64)
+                dealt = (short % bins).astype(np.int64)
                 by_bin = np.argsort(dealt, kind="stable")
                 cuts = np.append(np.flatnonzero(np.diff(dealt[by_bin], prepend=-1)), len(at))
                 rows = []
@@ -171,17 +167,22 @@ def copied(text: np.ndarray, begins: np.ndarray, order: np.ndarray, suffixes: np
     """
     ends = np.cumsum(suffixes)
     at = np.repeat(begins - ends + suffixes, suffixes) + np.arange(ends[-1] if len(ends) else 0)
-    order = np.repeat(order, suffixes)
-    out = np.zeros(len(at), bool)
-    # Suffixes whose checksum no other document has need no place in the suffix order.
-    data, check = np.concatenate([text, np.zeros(_ROOM, np.uint8)]), np.zeros(len(at), np.uint64)
-    for offset in [*range(0, length - 7, 8), length - 8]:
-        check = _mixed(check + _words(data, offset)[at]) * np.uint64(0x9E3779B97F4A7C15)
-    by_check = np.argsort(check, kind="stable")
-    group = np.flatnonzero(np.append(True, np.diff(check[by_check]) != 0)) if len(at) else np.zeros(0, np.int64)
-    sizes = np.diff(np.append(group, len(at)))
-    several = order[by_check[group]] != order[by_check[group + sizes - 1]]
-    left = np.sort(by_check[np.repeat(several, sizes)])
+    order, out = np.repeat(order, suffixes), np.zeros(len(at), bool)
+    data = np.concatenate([text, np.zeros(_ROOM, np.uint8)])
+    # Suffixes need a place in the suffix order if another document has their checksum.
+    words, check = np.ascontiguousarray(_words(data)), np.zeros(len(at), np.uint64)
+    for offset, factor in ((0, 0x9E3779B97F4A7C15), ((length - 8) // 2, 0x94D049BB133111EB), (length - 8, 0xBF58476D1CE4E5B9)):
+        check += words[at + offset] * np.uint64(factor)
+    check ^= check >> np.uint64(32)
+    ordered = np.sort(check)
+    marked = np.zeros(1 << 24, bool)
+    marked[ordered[1:][ordered[1:] == ordered[:-1]] & np.uint64(len(marked) - 1)] = True
+    left = np.flatnonzero(marked[check & np.uint64(len(marked) - 1)])
+    if len(left):
+        left = left[np.argsort(check[left])]
+        group = np.flatnonzero(np.append(True, check[left[1:]] != check[left[:-1]]))
+        several = np.minimum.reduceat(order[left], group) != np.maximum.reduceat(order[left], group)
+        left = np.sort(left[np.repeat(several, np.diff(np.append(group, len(left))))])
     if len(left):
         strings = np.lib.stride_tricks.sliding_window_view(data, length)[at[left]].view(f"S{length}").ravel()
         suffix_order = np.argsort(strings, kind="stable")
