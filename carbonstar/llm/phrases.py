@@ -19,9 +19,9 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -44,26 +44,21 @@ _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _SIGNS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _BREAKS, b"abcdefghijklmnopqrstuvwxyz" + b"." * len(_BREAKS))
 
 
-class _Numbers(dict):
-    """Numbers keys in the order in which they appear."""
-
-    def __missing__(self, key):
-        number = self[key] = len(self)
-        return number
-
-
 class Corpus:
-    """The words of some texts as numbers; number 0 stands between pieces and texts."""
-
-    def __init__(self, texts: list[str], langs: list[str]):
-        number, lang_number = _Numbers({b".": 0}), _Numbers()
-        split = [(t.encode("utf-8", "surrogatepass").translate(_SIGNS).replace(b".", b" . ") + b" .").split() for t in texts]
-        self.tokens = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
-        self.langs = np.repeat(np.fromiter(map(lang_number.__getitem__, langs), np.int64, len(langs)), list(map(len, split)))
-        self.words = pa.array(list(number), pa.binary()).cast(pa.string())
-        self.lang_names = pa.array(list(lang_number), pa.string())
-        self.sums = np.fromiter(map(zlib.crc32, number), np.int64, len(number))
-        self.lang_sums = np.fromiter((zlib.crc32(x.encode()) for x in lang_number), np.int64, len(lang_number))
+    """The words of some texts as numbers, with -1 between pieces and texts."""
+
+    def __init__(self, texts: list[str], langs: pa.Array):
+        spaced = [t.encode("utf-8", "surrogatepass").translate(_SIGNS).replace(b".", b" . ") + b" . " for t in texts]
+        split = pc.ascii_split_whitespace(pa.array(spaced, pa.binary()).cast(pa.string()))
+        words, langs = split.flatten().dictionary_encode(), langs.dictionary_encode()
+        self.words, self.lang_names = words.dictionary, langs.dictionary
+        names = self.words.to_pylist()
+        self.tokens = words.indices.to_numpy().astype(np.int64)
+        for blank in ("", "."):
+            if blank in names:
+                self.tokens[self.tokens == names.index(blank)] = -1
+        self.langs = np.repeat(langs.indices.to_numpy().astype(np.int64), np.diff(split.offsets.to_numpy()))
+        self.sums, self.lang_sums = (np.array([zlib.crc32(x.encode()) for x in of], np.int64) for of in (names, self.lang_names.to_pylist()))
 
     def bits(self, words: int, at: np.ndarray) -> np.ndarray:
         """The bit of the phrase of so many words that starts at each place."""
@@ -74,7 +69,7 @@ class Corpus:
         n = max(0, len(self.tokens) - words + 1)
         good = np.ones(n, bool)
         for i in range(words):
-            good &= self.tokens[i : n + i] != 0
+            good &= self.tokens[i : n + i] >= 0
         if known is not None:
             bits = self.bits(known_words, np.arange(len(self.tokens) - known_words + 1))
             marked = (known[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
@@ -88,11 +83,15 @@ class Corpus:
         is_common = np.isin(self.sums, common)
         group, spread = self.langs[at], np.ones(len(at), bool)
         for i in range(words - 1):
-            group = np.unique(group * size + self.tokens[at + i], return_inverse=True)[1]
+            group = pd.factorize(group * size + self.tokens[at + i])[0]
             spread &= is_common[self.tokens[at + i]]
         last = self.tokens[at + words - 1]
         stripe = group * PARTS + np.where(spread, self.sums[last] % PARTS, 0)
-        _, first, counts = np.unique(stripe * size + last, return_index=True, return_counts=True)
+        code, found = pd.factorize(stripe * size + last)
+        first = np.empty(len(found), np.int64)
+        first[code[::-1]] = np.arange(len(code))[::-1]
+        order = np.argsort(found)
+        first, counts = first[order], np.bincount(code, minlength=len(found))[order]
         stripe = stripe[first]
         cuts = np.flatnonzero(np.diff(stripe, prepend=-1))
         head = at[first[cuts]]
@@ -171,7 +170,7 @@ def merged_stripes(docs: DataFrame, least: int, longest: int, text: str, lang: s
 
         def start(sizes=sizes, shared=shared, known_words=known_words):
             def work(batch, texts):
-                corpus = Corpus(texts, batch.column("lang").to_pylist())
+                corpus = Corpus(texts, batch.column("lang"))
                 known, common = shared.value
                 found = [corpus.stripes(size, corpus.starts(size, known, known_words), common) for size in sizes]
                 return pa.concat_batches(found) if found else None
