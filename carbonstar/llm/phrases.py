@@ -1,11 +1,11 @@
 """Collocations: phrases whose words occur together more often than apart.
 
-Every prefix keeps a stripe, the counts of the words that follow it. Tasks build
-stripes from whole texts, and equal prefixes merge theirs element by element.
-A merged stripe gives the counts of all extensions of its prefix, their total and
-the largest one, which tells whether the prefix only ever occurs inside a longer
-phrase. A phrase can only be frequent if all shorter phrases in it are, so
-stripes hold a word only where those in question are frequent.
+Every prefix keeps a stripe, the counts of what follows it. Tasks build stripes
+from whole texts, and equal prefixes merge theirs element by element. A merged
+stripe gives the counts of all extensions of its prefix and their total; the
+largest ones tell which phrases only ever occur inside a longer one. A phrase can
+only be frequent if all shorter phrases in it are, so stripes leave out what
+holds a shorter one that isn't.
 
 Which are is looked up in a table of bits of fixed size. A false positive there
 costs time and nothing else, as all counts are exact.
@@ -18,7 +18,7 @@ table gives no rows.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -77,37 +77,47 @@ class Corpus:
                 good &= marked[i : n + i]
         return np.flatnonzero(good)
 
-    def stripes(self, words: int, at: np.ndarray, common: np.ndarray) -> pa.RecordBatch:
-        """The stripes of the phrases that start at `at`; `common` holds the bits of very common words."""
-        size = len(self.words)
-        is_common = np.isin(self.sums, common)
-        group, spread = self.langs[at], np.ones(len(at), bool)
-        for i in range(words - 1):
-            group = pd.factorize(group * size + self.tokens[at + i])[0]
-            spread &= is_common[self.tokens[at + i]]
-        last = self.tokens[at + words - 1]
-        stripe = group * PARTS + np.where(spread, self.sums[last] % PARTS, 0)
-        code, found = pd.factorize(stripe * size + last)
+    def phrases(self, words: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One place of each different phrase that starts at `at`, and how often it does."""
+        size, group = len(self.words), self.langs[at]
+        for i in range(words):
+            group = group * size + self.tokens[at + i]
+            if i % 2 or i == words - 1:  # before the numbers outgrow 64 bits
+                group, found = pd.factorize(group)
         first = np.empty(len(found), np.int64)
-        first[code[::-1]] = np.arange(len(code))[::-1]
-        order = np.argsort(found)
-        first, counts = first[order], np.bincount(code, minlength=len(found))[order]
-        stripe = stripe[first]
-        cuts = np.flatnonzero(np.diff(stripe, prepend=-1))
-        head = at[first[cuts]]
-        offsets = pa.array(np.append(cuts, len(first)), pa.int32())
-        prefix = [self.words.take(pa.array(self.tokens[head + i])) for i in range(words - 1)]
-        name = [
-            pa.array(np.full(len(head), words)).cast(pa.string()), pa.array(stripe[cuts] % PARTS).cast(pa.string()),
-            pc.binary_join_element_wise(*prefix, " ") if prefix else pa.array([""] * len(head), pa.string()),
-            self.lang_names.take(pa.array(self.langs[head])),
-        ]
+        first[group[::-1]] = at[::-1]
+        return first, np.bincount(group, minlength=len(found))
+
+    def stripes(self, sizes: Sequence[int], known: np.ndarray | None, common: np.ndarray) -> pa.RecordBatch:
+        """Counts of all phrases of the given sizes, by prefix: up to two words, and fewer than the shortest phrase has.
+
+        `common` holds the checksums of very common words.
+        """
+        prefix = min(sizes[0] - 1, 2)
+        found = [self.phrases(size, self.starts(size, known, prefix)) for size in sizes]
+        at, counts = (np.concatenate(x) for x in zip(*found, strict=True))
+        nexts = pa.concat_arrays([self._joined(first + prefix, size - prefix) for size, (first, _) in zip(sizes, found, strict=True)])
+        stripe, spread, is_common = self.langs[at], np.ones(len(at), bool), np.isin(self.sums, common)
+        for i in range(prefix):
+            stripe = stripe * len(self.words) + self.tokens[at + i]
+            spread &= is_common[self.tokens[at + i]]
+        part = np.where(spread, self.sums[self.tokens[at + prefix]] % PARTS, 0)
+        order = np.argsort(stripe * PARTS + part)
+        at, part = at[order], part[order]
+        cuts = np.flatnonzero(np.diff((stripe * PARTS)[order] + part, prepend=-1))
+        offsets = pa.array(np.append(cuts, len(at)), pa.int32())
+        name = [pa.array(part[cuts]).cast(pa.string()), self._joined(at[cuts], prefix), self.lang_names.take(pa.array(self.langs[at[cuts]]))]
         return pa.RecordBatch.from_arrays([
             pc.binary_join_element_wise(*name, "\n"),
-            pa.ListArray.from_arrays(offsets, self.words.take(pa.array(last[first]))),
-            pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64())),
+            pc.binary_join(pa.ListArray.from_arrays(offsets, nexts.take(pa.array(order))), "\n"),
+            pa.ListArray.from_arrays(offsets, pa.array(counts[order], pa.int32())),
         ], ["stripe", "nexts", "counts"])
 
+    def _joined(self, at: np.ndarray, words: int) -> pa.Array:
+        """The phrases of so many words that start at `at`, as text."""
+        parts = [self.words.take(pa.array(self.tokens[at + i])) for i in range(words)]
+        return pc.binary_join_element_wise(*parts, " ") if parts else pa.array([""] * len(at), pa.string())
+
 
 def merge_stripes(batches: Iterator[pa.RecordBatch], least: int, together: int = 500_000) -> Iterator[pa.RecordBatch]:
     """Add up equal stripes, which arrive one after another; words below `least` go after that."""
@@ -129,8 +139,9 @@ def merge_stripes(batches: Iterator[pa.RecordBatch], least: int, together: int =
     waiting, size = [], 0
     for batch in batches:
         if batch.num_rows:
-            parents = pc.list_parent_indices(batch.column("nexts"))
-            columns = [batch.column("stripe").take(parents), batch.column("nexts").flatten(), batch.column("counts").flatten()]
+            parents = pc.list_parent_indices(batch.column("counts"))
+            nexts = pc.split_pattern(batch.column("nexts"), "\n").flatten()
+            columns = [batch.column("stripe").take(parents), nexts, batch.column("counts").flatten().cast(pa.int64())]
             waiting.append(pa.table(columns, ["stripe", "next", "count"]))
             size += len(parents)
         if size > together:
@@ -154,39 +165,32 @@ def _marked(phrases: DataFrame, words: int) -> np.ndarray:
 
 
 def merged_stripes(docs: DataFrame, least: int, longest: int, text: str, lang: str) -> DataFrame:
-    """Rows of (lang, prefix, words, total, nexts, counts): merged stripes with the words that follow `least` times or more.
+    """Rows of (lang, prefix, total, nexts, counts): merged stripes with what follows their prefix `least` times or more.
 
-    `words` is the length of the phrases. `total` counts every word of a stripe;
-    for single words, whose prefix is empty, those are all words of the texts.
+    `total` counts all that follows; for the empty prefix, those are the words of the texts.
     """
     spark = docs.sparkSession
     folder, paths = run_dir(spark, "phrases"), []
     texts = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
-    known, known_words, common = None, 0, np.zeros(0, np.int64)
-    parts = F.split("stripe", "\n", 4)
+    known, common = None, np.zeros(0, np.int64)
+    parts = F.split("stripe", "\n", 3)
 
-    for sizes in ([1], [2], range(3, longest + 1)):
+    for sizes in ([1], [2], list(range(3, longest + 1))):
         shared = spark.sparkContext.broadcast((known, common))
 
-        def start(sizes=sizes, shared=shared, known_words=known_words):
-            def work(batch, texts):
-                corpus = Corpus(texts, batch.column("lang"))
-                known, common = shared.value
-                found = [corpus.stripes(size, corpus.starts(size, known, known_words), common) for size in sizes]
-                return pa.concat_batches(found) if found else None
-
-            return work
+        def start(sizes=sizes, shared=shared):
+            return lambda batch, texts: Corpus(texts, batch.column("lang")).stripes(sizes, *shared.value)
 
-        schema = "stripe string, nexts array<string>, counts array<bigint>"
+        schema = "stripe string, nexts string, counts array<int>"
         stripes = rows_from_text(texts, schema, start, columns=["lang"], slice_bytes=STRIPE_BYTES).repartition("stripe").sortWithinPartitions("stripe")
         merged = stripes.mapInArrow(lambda batches: merge_stripes(batches, least), "stripe string, total bigint, nexts array<string>, counts array<bigint>")
-        merged = merged.select(parts[3].alias("lang"), parts[2].alias("prefix"), parts[0].cast("int").alias("words"), "total", "nexts", "counts")
+        merged = merged.select(parts[2].alias("lang"), parts[1].alias("prefix"), "total", "nexts", "counts")
         paths.append(f"{folder}/{sizes[0]}")
         with shuffles_freed(spark):
-            merged.where("size(nexts) > 0 or words = 1").write.parquet(paths[-1])
+            merged.where("size(nexts) > 0 or prefix = ''").write.parquet(paths[-1])
         if sizes[0] < 3:
-            merged, known_words = spark.read.parquet(paths[-1]), sizes[0]
-            known = _marked(phrases_of(merged), known_words)
+            merged = spark.read.parquet(paths[-1])
+            known = _marked(phrases_of(merged), sizes[0])
         if sizes[0] == 1:
             all_words = merged.agg(F.sum("total")).first()[0] or 0
             often = phrases_of(merged).where(F.col("a") * 1000 >= all_words)
@@ -195,9 +199,10 @@ def merged_stripes(docs: DataFrame, least: int, longest: int, text: str, lang: s
 
 
 def phrases_of(stripes: DataFrame) -> DataFrame:
-    """(lang, phrase, words, a) for every word of every stripe."""
-    each = stripes.select("lang", "prefix", "words", F.inline(F.arrays_zip("nexts", "counts")))
-    return each.select("lang", F.when(F.col("words") == 1, F.col("nexts")).otherwise(F.concat_ws(" ", "prefix", "nexts")).alias("phrase"), "words", F.col("counts").alias("a"))
+    """(lang, phrase, words, a) for all that follows any prefix."""
+    each = stripes.select("lang", "prefix", F.inline(F.arrays_zip("nexts", "counts")))
+    phrase = F.when(F.col("prefix") == "", F.col("nexts")).otherwise(F.concat_ws(" ", "prefix", "nexts"))
+    return each.select("lang", phrase.alias("phrase"), F.size(F.split(phrase, " ")).alias("words"), F.col("counts").alias("a"))
 
 
 def _id(phrase: Column | str) -> Column:
@@ -211,14 +216,14 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, text: str
     n all words of the language. Phrases that only occur inside a longer one are left out.
     """
     stripes = merged_stripes(docs, least, longest, text, lang)
-    totals = stripes.where("words = 1").groupBy("lang").agg(F.sum("total").alias("n"))
+    totals = stripes.where("prefix = ''").groupBy("lang").agg(F.sum("total").alias("n"))
     counts = phrases_of(stripes).withColumn("id", _id("phrase"))
     found = counts.where("words > 1")
 
     # What always continues in the same way has a longer phrase as frequent as itself, by one word on either side.
-    continued = stripes.where("words > 2").select(_id("prefix").alias("id"), F.array_max("counts").alias("most"))
-    preceded = found.where("words > 2").select(_id(F.expr("substring(phrase, instr(phrase, ' ') + 1)")).alias("id"), F.col("a").alias("most"))
-    longer = continued.unionByName(preceded).groupBy("id").agg(F.max("most").alias("most"))
+    shorter = F.array(F.regexp_replace("phrase", " [^ ]*$", ""), F.regexp_replace("phrase", "^[^ ]* ", ""))
+    longer = found.where("words > 2").select("lang", "a", F.explode(shorter).alias("phrase"))
+    longer = longer.groupBy(_id("phrase").alias("id")).agg(F.max("a").alias("most"))
     found = found.join(longer, "id", "left").where("most is null or most < a").drop("most")
 
     words = F.split("phrase", " ")

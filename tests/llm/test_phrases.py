@@ -57,7 +57,7 @@ def test_stripes_merge_across_batches():
     import pyarrow as pa
 
     stripes = [("1", ["x", "y"], [1, 2]), ("1", ["y"], [5]), ("2", ["x"], [1]), ("2", ["x", "z"], [1, 1]), ("2", ["z"], [9])]
-    batches = [pa.RecordBatch.from_pylist([{"stripe": s, "nexts": n, "counts": c}]) for s, n, c in stripes]
+    batches = [pa.RecordBatch.from_pylist([{"stripe": s, "nexts": "\n".join(n), "counts": c}]) for s, n, c in stripes]
     merged = [r for b in phrases.merge_stripes(iter(batches), 2, together=1) for r in b.to_pylist()]
     assert [(m["stripe"], m["total"], dict(zip(m["nexts"], m["counts"], strict=True))) for m in merged] == [("1", 8, {"y": 7}), ("2", 12, {"x": 2, "z": 10})]
 
