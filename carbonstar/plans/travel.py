@@ -10,17 +10,13 @@ from carbonstar.functions.measures import sum_tonnes, sum_tonnes_or_zero, tonnes
 from carbonstar.functions.text import canonical_key
 from carbonstar.operators.components import connected_components
 from carbonstar.operators.skew import join_counted
-from carbonstar.operators.joins import trip_facts, with_trip
+from carbonstar.operators.joins import trip_facts, with_day, with_trip
 from carbonstar.operators.ordered import exact_percentiles, ordered_positions
 from carbonstar.operators.ranking import asc, desc, first_k_within
 from carbonstar.operators.selection import listed_staff
 from carbonstar.sources.star import Star
 from carbonstar.vocab import MISSION_TYPES
 
-# Distances are summed as decimals (to the metre), so totals do not depend on
-# the order of additions.
-KM_TYPE = "decimal(18,3)"
-
 
 def trips_with_mission(star: Star, columns: tuple[str, ...] = ("destination",)) -> DataFrame:
     """Trip facts joined to every matching mission row."""
@@ -239,15 +235,14 @@ def transport_shift_savings(star: Star, max_km: float = 800.0) -> DataFrame:
     kg per km over the same joined trips with transport exactly 'TRAIN', a
     measure and a positive distance. Per office with a shiftable trip:
     current_t, their tonnes; shifted_t, their kilometres at the train rate;
-    saved_t, the difference. Sums are exact decimals; the company rate is a
-    window over the aggregated office rows.
+    saved_t, the difference. The company rate is a window over the aggregated office rows.
     """
     rows = trips_with_mission(star, ("transport", "distance_km")).where(
         F.col("kg_co2e").isNotNull() & (F.col("distance_km") > 0)
     )
     people = star.personnel.select("person_id", "office")
     rows = rows.join(people, "person_id")
-    km = F.col("distance_km").try_cast(KM_TYPE)
+    km = F.col("distance_km")
     plane = (F.col("transport") == F.lit("PLANE")) & (F.col("distance_km") <= F.lit(float(max_km)))
     train = F.col("transport") == F.lit("TRAIN")
     per_office = rows.groupBy("office").agg(
@@ -258,10 +253,10 @@ def transport_shift_savings(star: Star, max_km: float = 800.0) -> DataFrame:
         F.sum(F.when(train, km)).alias("_train_km"),
     )
     company = Window.partitionBy()
-    rate = F.sum("_train_kg").over(company).cast("double") / F.sum("_train_km").over(company).cast("double")
+    rate = F.try_divide(F.sum("_train_kg").over(company).cast("double"), F.sum("_train_km").over(company))
     out = per_office.withColumn("_rate", rate).where(F.col("shiftable_trips") > 0)
     current = tonnes(F.col("_plane_kg"))
-    shifted = F.col("_rate") * F.col("_plane_km").cast("double") / F.lit(1000.0)
+    shifted = F.col("_rate") * F.col("_plane_km") / F.lit(1000.0)
     return out.select(
         "office",
         "shiftable_trips",
@@ -269,3 +264,45 @@ def transport_shift_savings(star: Star, max_km: float = 800.0) -> DataFrame:
         shifted.alias("shifted_t"),
         (current - shifted).alias("saved_t"),
     )
+
+
+def emission_change_factors(star: Star) -> DataFrame:
+    """Per listed office and year, what changed its trip emissions since the year before.
+
+    Trips have a measure and a finite, positive distance; every matching mission,
+    personnel and calendar row counts. The change is split in steps: other trips as
+    they were (trips_t), then their length (distance_t), the share of each means of
+    transport in the kilometres (transport_t), and its emissions per km
+    (intensity_t). The steps add up to change_t. A means of transport that one of
+    the years lacks has the other year's emissions per km there. Years without a
+    year before them have no row.
+    """
+    km = F.col("distance_km")
+    rows = trips_with_mission(star, ("transport", "distance_km")).where(F.col("kg_co2e").isNotNull() & (km > 0) & (km < float("inf")))
+    rows = with_day(rows.join(listed_staff(star.personnel).select("person_id", "office"), "person_id"), star.calendar)
+    used = rows.groupBy("office", "year", "transport").agg(F.count("*").alias("n"), F.sum("distance_km").alias("km"), F.sum("kg_co2e").cast("double").alias("kg"))
+
+    # From here on there is one row per office, year and means of transport.
+    names = ("n", "km", "kg")
+    now = used.select("office", "year", "transport", *names, *[F.lit(None).cast("double").alias(f"{c}0") for c in names])
+    before = used.select("office", (F.col("year") + 1).alias("year"), "transport", *[F.lit(None).cast("double").alias(c) for c in names], *[F.col(c).alias(f"{c}0") for c in names])
+    pairs = now.unionByName(before).groupBy("office", "year", "transport").agg(*[F.max(c).alias(c) for c in (*names, *[f"{c}0" for c in names])])
+    whole = Window.partitionBy("office", "year")
+    totals = {f"all_{c}": F.sum(c).over(whole) for c in ("n", "km", "n0", "km0")}
+    pairs = pairs.withColumns(totals).where("all_n > 0 and all_n0 > 0")
+    share, share0 = (F.coalesce(F.col(f"km{y}") / F.col(f"all_km{y}"), F.lit(0.0)) for y in ("", "0"))
+    rate, rate0 = F.col("kg") / F.col("km"), F.col("kg0") / F.col("km0")
+    rate, rate0 = F.coalesce(rate, rate0), F.coalesce(rate0, rate)
+    parts = pairs.groupBy("office", "year").agg(
+        *[F.first(c).alias(c) for c in totals], F.coalesce(F.sum("kg"), F.lit(0.0)).alias("kg"), F.coalesce(F.sum("kg0"), F.lit(0.0)).alias("kg0"),
+        F.sum(share0 * rate0).alias("usual"), F.sum((share - share0) * rate0).alias("shifted"), F.sum(share * (rate - rate0)).alias("changed"),
+    )
+    length, length0 = F.col("all_km") / F.col("all_n"), F.col("all_km0") / F.col("all_n0")
+    steps = {
+        "change_t": F.col("kg") - F.col("kg0"),
+        "trips_t": (F.col("all_n") - F.col("all_n0")) * length0 * F.col("usual"),
+        "distance_t": F.col("all_n") * (length - length0) * F.col("usual"),
+        "transport_t": F.col("all_km") * F.col("shifted"),
+        "intensity_t": F.col("all_km") * F.col("changed"),
+    }
+    return parts.select("office", "year", *[(kg / 1000).alias(name) for name, kg in steps.items()])

@@ -8,53 +8,43 @@ folder under the session's shared folder (`spark.checkpoint.dir`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from carbonstar.plans import dashboard, estimates, quality, questions, trends, travel
-from carbonstar.sources.star import load_star, read_raw_star, table_path
+from carbonstar.plans import dashboard, estimates, inventory, quality, questions, trends, travel
+from carbonstar.sources.star import Star, load_star, read_raw_star, table_path
 from carbonstar.sources.workspace import run_dir
 from carbonstar.streaming import jobs
 
 
-def _star(spark: SparkSession, root: str):
-    return load_star(spark, root)
-
-
-def _fact_source(root: str) -> str:
-    return jobs.file_as_glob(table_path(root, "emission_fact"))
-
-
-# Dashboard
-def office_footprint(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.office_footprint(_star(spark, root))
-
-
-def office_footprint_sorted(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.office_footprint_sorted(_star(spark, root))
-
-
-def equipment_leaders(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.equipment_leaders(_star(spark, root))
-
+def over_star(report: Callable[[Star], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """A report of the typed star, as a report of the folder that holds its tables."""
 
-def monthly_missions(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.monthly_missions(_star(spark, root))
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return report(load_star(spark, root))
 
+    run.__name__, run.__doc__ = report.__name__, report.__doc__
+    return run
 
-def top_destinations(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.top_destinations(_star(spark, root))
 
-
-def monthly_missions_filled(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.monthly_missions_filled(_star(spark, root))
+def _star(spark: SparkSession, root: str) -> Star:
+    return load_star(spark, root)
 
 
-def emissions_per_employee(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.emissions_per_employee(_star(spark, root))
+def _fact_source(root: str) -> str:
+    return jobs.file_as_glob(table_path(root, "emission_fact"))
 
 
-def equipment_per_employee(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.equipment_per_employee(_star(spark, root))
+# Dashboard
+office_footprint = over_star(dashboard.office_footprint)
+office_footprint_sorted = over_star(dashboard.office_footprint_sorted)
+equipment_leaders = over_star(dashboard.equipment_leaders)
+monthly_missions = over_star(dashboard.monthly_missions)
+top_destinations = over_star(dashboard.top_destinations)
+monthly_missions_filled = over_star(dashboard.monthly_missions_filled)
+emissions_per_employee = over_star(dashboard.emissions_per_employee)
+equipment_per_employee = over_star(dashboard.equipment_per_employee)
 
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -64,188 +54,68 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Questions
-def equipment_impact(spark: SparkSession, root: str) -> DataFrame:
-    return questions.equipment_impact(_star(spark, root))
-
-
-def equipment_impact_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return questions.equipment_impact_by_type(_star(spark, root))
-
-
-def mission_impact(spark: SparkSession, root: str) -> DataFrame:
-    return questions.mission_impact(_star(spark, root))
-
-
-def top_mission_types(spark: SparkSession, root: str) -> DataFrame:
-    return questions.top_mission_types(_star(spark, root))
-
-
-def top_mission_types_in_month(spark: SparkSession, root: str) -> DataFrame:
-    return questions.top_mission_types_in_month(_star(spark, root))
-
-
-def mean_traveller_age(spark: SparkSession, root: str) -> DataFrame:
-    return questions.mean_traveller_age(_star(spark, root))
-
-
-def office_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return questions.office_ranking(_star(spark, root))
-
-
-def period_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return questions.period_comparison(_star(spark, root))
-
-
-def office_share(spark: SparkSession, root: str) -> DataFrame:
-    return questions.office_share(_star(spark, root))
-
-
-def job_office_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return questions.job_office_matrix(_star(spark, root))
-
-
-def age_band_emissions(spark: SparkSession, root: str) -> DataFrame:
-    return questions.age_band_emissions(_star(spark, root))
-
+equipment_impact = over_star(questions.equipment_impact)
+equipment_impact_by_type = over_star(questions.equipment_impact_by_type)
+mission_impact = over_star(questions.mission_impact)
+top_mission_types = over_star(questions.top_mission_types)
+top_mission_types_in_month = over_star(questions.top_mission_types_in_month)
+mean_traveller_age = over_star(questions.mean_traveller_age)
+office_ranking = over_star(questions.office_ranking)
+period_comparison = over_star(questions.period_comparison)
+office_share = over_star(questions.office_share)
+job_office_matrix = over_star(questions.job_office_matrix)
+age_band_emissions = over_star(questions.age_band_emissions)
 
 # Trends
-def office_month_emissions(spark: SparkSession, root: str) -> DataFrame:
-    return trends.office_month_emissions(_star(spark, root))
-
-
-def office_year_change(spark: SparkSession, root: str) -> DataFrame:
-    return trends.office_year_change(_star(spark, root))
-
-
-def office_intensity_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return trends.office_intensity_monthly(_star(spark, root))
-
-
-def equipment_replacement_cycle(spark: SparkSession, root: str) -> DataFrame:
-    return trends.equipment_replacement_cycle(_star(spark, root))
-
-
-def office_running_total(spark: SparkSession, root: str) -> DataFrame:
-    return trends.office_running_total(_star(spark, root))
-
-
-def office_rolling_3m(spark: SparkSession, root: str) -> DataFrame:
-    return trends.office_rolling_3m(_star(spark, root))
-
-
-def monthly_office_rank(spark: SparkSession, root: str) -> DataFrame:
-    return trends.monthly_office_rank(_star(spark, root))
-
-
-def equipment_type_yearly(spark: SparkSession, root: str) -> DataFrame:
-    return trends.equipment_type_yearly(_star(spark, root))
-
+office_month_emissions = over_star(trends.office_month_emissions)
+office_year_change = over_star(trends.office_year_change)
+office_intensity_monthly = over_star(trends.office_intensity_monthly)
+equipment_replacement_cycle = over_star(trends.equipment_replacement_cycle)
+office_running_total = over_star(trends.office_running_total)
+office_rolling_3m = over_star(trends.office_rolling_3m)
+monthly_office_rank = over_star(trends.monthly_office_rank)
+equipment_type_yearly = over_star(trends.equipment_type_yearly)
+equipment_leaders_by_year = over_star(trends.equipment_leaders_by_year)
+emissions_cube = over_star(trends.emissions_cube)
+monthly_distinct_travellers = over_star(trends.monthly_distinct_travellers)
+late_arrival_report = over_star(trends.late_arrival_report)
 
-def equipment_leaders_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return trends.equipment_leaders_by_year(_star(spark, root))
+# Inventory
+annual_inventory = over_star(inventory.annual_inventory)
+closed_year_revisions = over_star(inventory.closed_year_revisions)
+equipment_amortised_monthly = over_star(inventory.equipment_amortised_monthly)
 
 
-def emissions_cube(spark: SparkSession, root: str) -> DataFrame:
-    return trends.emissions_cube(_star(spark, root))
-
-
-def monthly_distinct_travellers(spark: SparkSession, root: str) -> DataFrame:
-    return trends.monthly_distinct_travellers(_star(spark, root))
-
-
-def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
-    return trends.late_arrival_report(_star(spark, root))
+def employee_master(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.employee_master(_star(spark, root), run_dir(spark, "employee_master"))
 
 
 # Travel
-def destination_emissions(spark: SparkSession, root: str) -> DataFrame:
-    return travel.destination_emissions(_star(spark, root))
-
-
-def destination_type_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return travel.destination_type_matrix(_star(spark, root))
-
-
-def destination_canonical_counts(spark: SparkSession, root: str) -> DataFrame:
-    return travel.destination_canonical_counts(_star(spark, root))
-
-
-def destination_pareto(spark: SparkSession, root: str) -> DataFrame:
-    return travel.destination_pareto(_star(spark, root))
-
-
-def top_travellers(spark: SparkSession, root: str) -> DataFrame:
-    return travel.top_travellers(_star(spark, root))
-
-
-def trip_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return travel.trip_gaps(_star(spark, root))
-
-
-def journey_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return travel.journey_sessions(_star(spark, root))
-
-
-def first_last_trip(spark: SparkSession, root: str) -> DataFrame:
-    return travel.first_last_trip(_star(spark, root))
-
-
-def traveller_frequency(spark: SparkSession, root: str) -> DataFrame:
-    return travel.traveller_frequency(_star(spark, root))
-
-
-def mission_type_percentiles(spark: SparkSession, root: str) -> DataFrame:
-    return travel.mission_type_percentiles(_star(spark, root))
-
-
-def approx_mission_percentiles(spark: SparkSession, root: str) -> DataFrame:
-    return travel.approx_mission_percentiles(_star(spark, root))
-
-
-def transport_intensity(spark: SparkSession, root: str) -> DataFrame:
-    return travel.transport_intensity(_star(spark, root))
-
-
-def cotravel_groups(spark: SparkSession, root: str) -> DataFrame:
-    return travel.cotravel_groups(_star(spark, root))
-
-
-def transport_shift_savings(spark: SparkSession, root: str) -> DataFrame:
-    return travel.transport_shift_savings(_star(spark, root))
-
+destination_emissions = over_star(travel.destination_emissions)
+destination_type_matrix = over_star(travel.destination_type_matrix)
+destination_canonical_counts = over_star(travel.destination_canonical_counts)
+destination_pareto = over_star(travel.destination_pareto)
+top_travellers = over_star(travel.top_travellers)
+trip_gaps = over_star(travel.trip_gaps)
+journey_sessions = over_star(travel.journey_sessions)
+first_last_trip = over_star(travel.first_last_trip)
+traveller_frequency = over_star(travel.traveller_frequency)
+mission_type_percentiles = over_star(travel.mission_type_percentiles)
+approx_mission_percentiles = over_star(travel.approx_mission_percentiles)
+transport_intensity = over_star(travel.transport_intensity)
+cotravel_groups = over_star(travel.cotravel_groups)
+transport_shift_savings = over_star(travel.transport_shift_savings)
+emission_change_factors = over_star(travel.emission_change_factors)
 
 # Estimates and models
-def approx_distinct_travellers(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.approx_distinct_travellers(_star(spark, root))
-
-
-def approx_distinct_destinations(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.approx_distinct_destinations(_star(spark, root))
-
-
-def approx_top_destinations(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.approx_top_destinations(_star(spark, root))
-
-
-def monthly_emission_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.monthly_emission_forecast(_star(spark, root))
-
-
-def missing_measure_estimate(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.missing_measure_estimate(_star(spark, root))
-
-
-def intensity_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.intensity_outliers(_star(spark, root))
-
-
-def mission_type_classifier(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.mission_type_classifier(_star(spark, root))
-
-
-def traveller_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.traveller_clusters(_star(spark, root))
-
+approx_distinct_travellers = over_star(estimates.approx_distinct_travellers)
+approx_distinct_destinations = over_star(estimates.approx_distinct_destinations)
+approx_top_destinations = over_star(estimates.approx_top_destinations)
+monthly_emission_forecast = over_star(estimates.monthly_emission_forecast)
+missing_measure_estimate = over_star(estimates.missing_measure_estimate)
+intensity_outliers = over_star(estimates.intensity_outliers)
+mission_type_classifier = over_star(estimates.mission_type_classifier)
+traveller_clusters = over_star(estimates.traveller_clusters)
 
 # Loading and data quality
 def star_load(spark: SparkSession, root: str) -> DataFrame:
@@ -256,24 +126,11 @@ def fact_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quality.fact_quarantine(_star(spark, root), run_dir(spark, "fact_quarantine"))
 
 
-def fact_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return quality.fact_dedup(_star(spark, root))
-
-
-def fact_latest_version(spark: SparkSession, root: str) -> DataFrame:
-    return quality.fact_latest_version(_star(spark, root))
-
-
-def measure_parse_profile(spark: SparkSession, root: str) -> DataFrame:
-    return quality.measure_parse_profile(_star(spark, root))
-
-
-def orphan_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.orphan_report(_star(spark, root))
-
-
-def dimension_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    return quality.dimension_key_duplicates(_star(spark, root))
+fact_dedup = over_star(quality.fact_dedup)
+fact_latest_version = over_star(quality.fact_latest_version)
+measure_parse_profile = over_star(quality.measure_parse_profile)
+orphan_report = over_star(quality.orphan_report)
+dimension_key_duplicates = over_star(quality.dimension_key_duplicates)
 
 
 def enriched_fact_table(spark: SparkSession, root: str) -> DataFrame:

@@ -1,116 +1,93 @@
 """A table that holds the latest version of every key and survives interrupted merges.
 
-Each write puts its rows into folders of their own, one per bucket of keys, under
-`<path>/rows`. It counts only once its single small file appears in
-`<path>/commits`, which tells for every touched bucket whether the write adds to
-the stored rows or takes their place. Stored files never change, so a merge that
-stops anywhere leaves the table as it was. Superseded folders stay until someone
-removes them. One job at a time may write to a table.
+A merge only adds rows: those that are new or were recorded later than the stored
+version of their key. Reading picks the latest version. Each write puts its rows
+into a folder of its own under `<path>/rows` and counts only once its single small
+file appears in `<path>/commits`. Stored files never change, so a merge that stops
+anywhere leaves the table as it was. `compact` writes the current rows once more,
+after which earlier folders are no longer read; they stay until someone removes
+them. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from carbonstar.operators.quality import FACT_KEY, latest_versions
-from carbonstar.operators.skew import spread_folders
-from carbonstar.sources.workspace import shared_dir
 
-COMMIT_SCHEMA = "version long, write_id string, bucket int, replaces boolean, buckets int"
+COMMIT_SCHEMA = "version long, write_id string, replaces boolean"
 
 
-def bucket_of(key: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(buckets)).cast("int")
+def _live_writes(spark: SparkSession, path: str) -> tuple[int, list[str]]:
+    """The last version, and the writes since the last one that replaced all rows; -1 and none before the first.
 
-
-def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+    The driver holds one short name for each merge since the last compaction.
+    """
     try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/commits")
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/commits").orderBy("version").collect()
     except AnalysisException:
-        return None
-
-
-def _last_commit(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """The last version and the table's number of buckets, or None before the first write."""
-    commits = _commits(spark, path)
-    if commits is None:
-        return None
-    last = commits.agg(F.max("version"), F.max("buckets")).first()
-    return None if last[0] is None else tuple(last)
+        return -1, []
+    if not commits:
+        return -1, []
+    since = max(r["version"] for r in commits if r["replaces"])
+    return commits[-1]["version"], [r["write_id"] for r in commits if r["version"] >= since]
 
 
-def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The current rows with their bucket: of every bucket, those written since it was last replaced."""
-    since = F.max(F.when(F.col("replaces"), F.col("version"))).over(Window.partitionBy("bucket"))
-    live = _commits(spark, path).withColumn("since", since).where(F.col("version") >= F.col("since"))
-    rows = spark.read.schema(StructType([*schema.fields]).add("write_id", "string").add("bucket", "integer")).parquet(f"{path}/rows")
-    return rows.join(live.select("write_id", "bucket"), ["write_id", "bucket"], "left_semi").select(*schema.names, "bucket")
+def _stored(spark: SparkSession, path: str, schema: StructType, writes: list[str]) -> DataFrame:
+    """All rows of the given writes, several versions of a key included."""
+    rows = spark.read.schema(StructType([*schema.fields]).add("write_id", "string")).parquet(f"{path}/rows")
+    return rows.where(F.col("write_id").isin(writes)).select(*schema.names)
 
 
-def _write(rows: DataFrame, touched: DataFrame, path: str, version: int, buckets: int) -> None:
-    """Store `rows`, then make them count. `touched` has a bucket and whether it is replaced."""
+def _write(rows: DataFrame, path: str, version: int, replaces: bool) -> None:
+    """Store `rows`, then make them count."""
     write_id = f"w{uuid.uuid4().hex}"
-    spread_folders(rows, "bucket", buckets).write.partitionBy("bucket").parquet(f"{path}/rows/write_id={write_id}")
-    commit = touched.select(
-        F.lit(version).cast("long").alias("version"), F.lit(write_id).alias("write_id"), "bucket", "replaces", F.lit(buckets).alias("buckets")
-    )
-    commit.coalesce(1).write.mode("append").parquet(f"{path}/commits")
+    rows.write.parquet(f"{path}/rows/write_id={write_id}")
+    rows.sparkSession.createDataFrame([(version, write_id, replaces)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
-def write_keyed_table(df: DataFrame, path: str, buckets: int, key: list[str] | None = None) -> None:
-    """Write a new table of one row per key in `buckets` buckets; an existing table is an error."""
-    spark = df.sparkSession
-    if _last_commit(spark, path):
+def write_keyed_table(df: DataFrame, path: str) -> None:
+    """Write a new table of one row per key; an existing table is an error."""
+    if _live_writes(df.sparkSession, path)[1]:
         raise FileExistsError(path)
-    every = spark.range(buckets).select(F.col("id").cast("int").alias("bucket"), F.lit(True).alias("replaces"))
-    _write(df.withColumn("bucket", bucket_of(key or FACT_KEY, buckets)), every, path, 0, buckets)
+    _write(df, path, 0, replaces=True)
 
 
-def read_keyed_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_keyed_table(spark: SparkSession, path: str, schema: StructType | None = None, key: list[str] | None = None) -> DataFrame:
     """The table's current rows."""
     if schema is None:
-        stored = spark.read.parquet(f"{path}/rows").schema
-        schema = StructType([f for f in stored if f.name not in ("write_id", "bucket")])
-    return _stored(spark, path, schema).drop("bucket")
+        schema = StructType([f for f in spark.read.parquet(f"{path}/rows").schema if f.name != "write_id"])
+    writes = _live_writes(spark, path)[1]
+    rows = _stored(spark, path, schema, writes)
+    return rows if len(writes) == 1 else latest_versions(rows, key or FACT_KEY)
 
 
-def merge_latest(spark: SparkSession, path: str, batch: DataFrame, buckets: int = 8, key: list[str] | None = None) -> None:
-    """Upsert a batch; the first one creates the table with `buckets` buckets.
+def merge_latest(spark: SparkSession, path: str, batch: DataFrame, key: list[str] | None = None) -> None:
+    """Upsert a batch; the first one creates the table.
 
-    The latest row per key of the batch is added when its key is new, and
-    replaces the stored row when it was recorded later. Buckets with only new
-    keys get further files; those with a replaced row are written anew. Merging
-    a batch again changes nothing.
+    The latest row per key of the batch is added when its key is new or when it
+    was recorded later than the stored row. Merging a batch again adds nothing.
     """
     key = key or FACT_KEY
-    shared_dir(spark)
     incoming = latest_versions(batch, key)
-    last = _last_commit(spark, path)
-    if last is None:
-        write_keyed_table(incoming, path, buckets, key)
+    version, writes = _live_writes(spark, path)
+    if not writes:
+        write_keyed_table(incoming, path)
         return
-    version, buckets = last
-    stored = _stored(spark, path, incoming.schema)
-
-    held = stored.select(*[F.col(c).alias(f"_held_{c}") for c in key], F.col("recorded_at").alias("_held_at"), F.lit(True).alias("_held"))
-    same = F.lit(True)
+    held = _stored(spark, path, incoming.schema, writes).groupBy(*[F.col(c).alias(f"_held_{c}") for c in key]).agg(F.max("recorded_at").alias("_held_at"))
+    same = F.col("recorded_at") <= F.col("_held_at")
     for c in key:
         same = same & F.col(c).eqNullSafe(F.col(f"_held_{c}"))
-    offered = (
-        incoming.join(held, same, "left")
-        .where(F.col("_held").isNull() | (F.col("recorded_at") > F.col("_held_at")))
-        .select(*incoming.columns, bucket_of(key, buckets).alias("bucket"), F.col("_held").isNotNull().alias("_later"))
-        .checkpoint()
-    )
-    # One row per bucket at most, so this is small.
-    touched = offered.groupBy("bucket").agg(F.max("_later").alias("replaces")).checkpoint()
-    replaced = F.broadcast(touched.where("replaces").select("bucket"))
-    offered = offered.drop("_later")
-    added = offered.join(replaced, "bucket", "left_anti").select(*stored.columns)
-    kept = stored.join(replaced, "bucket", "left_semi").unionByName(offered.join(replaced, "bucket", "left_semi"))
-    _write(added.unionByName(latest_versions(kept, [*key, "bucket"])), touched, path, version + 1, buckets)
+    _write(incoming.join(held, same, "left_anti"), path, version + 1, replaces=False)
+
+
+def compact(spark: SparkSession, path: str, key: list[str] | None = None) -> None:
+    """Store the current rows alone, so that reading no longer meets superseded ones."""
+    version, writes = _live_writes(spark, path)
+    if len(writes) > 1:
+        _write(read_keyed_table(spark, path, key=key), path, version + 1, replaces=True)

@@ -241,7 +241,7 @@ def stream_quarantine(
 
 
 def stream_latest_version(
-    spark: SparkSession, source: str, out_dir: str, buckets: int = 8, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Upsert arriving rows into a table keyed by (kind, emission_id): a row
     replaces the stored one only when it was recorded later. Replays change
@@ -249,7 +249,7 @@ def stream_latest_version(
     path = f"{out_dir}/current_facts"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, path, batch, buckets)
+        merge_latest(batch.sparkSession, path, batch)
 
     _run(fact_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(upsert), f"{out_dir}/_checkpoint")
     if _read_or_none(spark, f"{path}/commits") is None:

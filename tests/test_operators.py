@@ -119,7 +119,7 @@ def test_merge_is_idempotent_and_keeps_latest(spark):
     old = [_fact(1, "mission", 0), _fact(2, "mission", 0), _fact(2, "mission", 5, "2.0"), _fact(1, "Mission", 1)]
     batch = [_fact(1, "mission", 3, "9"), _fact(2, "mission", 1, "old"), _fact(3, "mission", 2), _fact(3, "mission", 2)]
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current"
-    write_keyed_table(latest_versions(spark.createDataFrame(old, schema)), path, buckets=4)
+    write_keyed_table(latest_versions(spark.createDataFrame(old, schema)), path)
     b = spark.createDataFrame(batch, schema)
     merge_latest(spark, path, b)
     first = sorted(tuple(r) for r in read_keyed_table(spark, path).select(*FACT_COLUMNS).collect())
@@ -137,7 +137,7 @@ def test_interrupted_merge_loses_nothing(spark, monkeypatch, finished_writes):
     old = spark.createDataFrame([_fact(i, "mission", 0) for i in range(40)] + [_fact(None, None, 0)], schema)
     batch = spark.createDataFrame([_fact(i, "mission", 3, "9") for i in range(30, 50)] + [_fact(None, None, 0)], schema)
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current"
-    write_keyed_table(latest_versions(old), path, buckets=4)
+    write_keyed_table(latest_versions(old), path)
 
     def rows(df):
         return sorted(map(str, df.select(*FACT_COLUMNS).collect()))

@@ -66,7 +66,7 @@ def test_latest_version_survives_restart_and_replay(spark, root, parts):
     star = load_star(spark, root)
     want = _sorted(quality.fact_latest_version(star))
     resumed, again, replayed = _run_in_steps(
-        spark, parts, lambda s, o: jobs.stream_latest_version(spark, s, o, buckets=4, max_files_per_trigger=1)
+        spark, parts, lambda s, o: jobs.stream_latest_version(spark, s, o, max_files_per_trigger=1)
     )
     assert resumed == want and again == want and replayed == want
 
