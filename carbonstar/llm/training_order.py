@@ -27,11 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonstar.llm.texts import Memo, read_table, rows_from_text
-from carbonstar.sources.workspace import run_dir
+from carbonstar.sources.workspace import run_dir, shuffles_freed
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A single space between two words: no token of the pattern reaches across it.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+#: Runs of blanks that the pattern would search too long.
+_BLANKS = re.compile(r"[^\S\x1c-\x1f]{500,}")
 ROUNDS = 6
 
 
@@ -65,10 +67,21 @@ def token_encoder(ranks: dict[bytes, int]):
     kind = np.uint16 if len(ranks) < 2**16 else np.uint32
     later = Memo(lambda word: np.array(encoding.encode_ordinary(" " + word), kind).tobytes())
 
-    def encode(text: str) -> bytes:
+    whole = tiktoken.Encoding("blanks", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+    def plain(text: str) -> bytes:
         first, *rest = _CUT.split(text)
         return np.array(encoding.encode_ordinary(first), kind).tobytes() + b"".join(map(later.__getitem__, rest))
 
+    def encode(text: str) -> bytes:
+        out, at = [], 0
+        for run in _BLANKS.finditer(text):
+            # The pattern leaves a run's last blank to the word after it, and makes one piece of the others.
+            end = run.end() - (run.end() < len(text))
+            out += [plain(text[at : run.start()]), np.array(whole.encode_ordinary(text[run.start() : end]), kind).tobytes()]
+            at = end
+        return b"".join([*out, plain(text[at:])])
+
     return encode, np.array([len(ranks)], kind).tobytes()
 
 
@@ -101,12 +114,14 @@ def sequences(docs: DataFrame, ranks: dict[bytes, int], length: int, key: str =
     return rows_from_text(docs, f"`{key}` {kind}, part int, n_tokens int, tokens binary", start, columns=[key], text=text)
 
 
-def write_training_order(rows: DataFrame, path: str, order: int = 0, shard_slots: int = 16_384) -> DataFrame:
+def write_training_order(rows: DataFrame, path: str, order: int = 0, shard_slots: int = 16_384, passes: int = 3) -> DataFrame:
     """Write `rows`, which have equally long `tokens`, as shards; return where each row went.
 
     The rows are staged first: a row's rank is its place in the staged files, so
     that repeated tasks see the same ranks. A shard appears under its name only
-    when it is whole. The result has the other columns of `rows`, slot, shard
+    when it is whole. Each task writes one shard, so choose `shard_slots` by what a
+    task should take. The shards are written in several passes, each over a range
+    of slots, so that only a part of the rows is shuffled at once. The result has the other columns of `rows`, slot, shard
     and byte_offset.
     """
     spark = rows.sparkSession
@@ -127,7 +142,6 @@ def write_training_order(rows: DataFrame, path: str, order: int = 0, shard_slots
     shards = -(-n // shard_slots)
     placed = staged.select(*others, "tokens", slot("_file", "_row").alias("slot"))
     placed = placed.withColumn("shard", F.floor(F.col("slot") / shard_slots).cast("int"))
-    ordered = placed.repartitionByRange(max(1, min(shards, 10_000)), "shard").sortWithinPartitions("slot")
     names = [*others, "slot", "shard", "byte_offset"]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +171,12 @@ def write_training_order(rows: DataFrame, path: str, order: int = 0, shard_slots
         close()
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in placed.schema if f.name != "tokens")
-    ordered.mapInArrow(write, f"{kept}, byte_offset bigint").write.parquet(f"{path}/places")
+    bounds = [shards * i // passes for i in range(passes)] + [max(shards, 1)]
+    for low, high in zip(bounds, bounds[1:], strict=False):
+        if low < high:
+            ordered = placed.where((F.col("shard") >= low) & (F.col("shard") < high)).repartitionById(high - low, F.col("shard") - low).sortWithinPartitions("slot")
+            with shuffles_freed(spark):
+                ordered.mapInArrow(write, f"{kept}, byte_offset bigint").write.mode("append").parquet(f"{path}/places")
     head = staged.select(F.length("tokens")).first()
     store, root = fs.FileSystem.from_uri(path)
     with store.open_output_stream(f"{root}/order.json") as out:

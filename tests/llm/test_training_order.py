@@ -24,6 +24,11 @@ def test_word_by_word_tokens_equal_those_of_the_whole_text():
         assert np.frombuffer(encode(text), np.uint16).tolist() == plain.encode_ordinary(text), text
 
 
+def test_a_million_blanks_are_encoded():
+    encode, _ = order.token_encoder(order.read_ranks())
+    assert encode("a" + " " * 1_000_000 + "b").endswith(encode(" b"))
+
+
 def test_shards_give_every_sequence_back_from_any_slot(spark, tmp_path):
     rows = [(i, f"text number {i} " * (i % 9)) for i in range(300)] + [(None, None), (5, "again"), (5, "again")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
