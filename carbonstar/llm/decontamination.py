@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonstar.llm.texts import Memo, read_table, rows_from_text
+from carbonstar.sources.workspace import run_dir, shuffles_freed
 
 WINDOW = 8
 #: A fixed number of hash slots tells which windows may be a benchmark's, however large it is.
@@ -294,5 +295,10 @@ def leaks_report(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents in which no benchmark item is found."""
-    leaks = find_leaks(docs, benchmark, key=key).select(F.col(key).alias("_leak")).distinct()
+    spark = docs.sparkSession
+    folder = run_dir(spark, "leaks")
+    # Written first, so that Spark knows their size and need not shuffle the documents if there are few.
+    with shuffles_freed(spark):
+        find_leaks(docs, benchmark, key=key).select(F.col(key).alias("_leak")).distinct().write.parquet(folder)
+    leaks = spark.read.parquet(folder)
     return docs.join(leaks, F.col(key).eqNullSafe(F.col("_leak")), "left_anti")

@@ -8,7 +8,7 @@ segment than the pair may differ in is enough for a common one to be among them.
 Segments cost more the fewer rare shingles they hold, so passages that many
 documents share stay out of the index wherever the rest suffices.
 
-Equal sets are joined once. A crowded segment links its sets to one of them;
+Equal sets are joined once; only the first document of each is indexed. A crowded segment links its sets to one of them;
 only sets that this leaves in different groups are compared with each other, first
 by 512 parity bits, which can only rule out pairs that differ too much. Every
 candidate pair is verified on the whole sets.
@@ -29,12 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from carbonstar.llm.texts import Memo, read_table, rows_from_text, slices, texts_of
+from carbonstar.llm.texts import Memo, bit_table, is_marked, read_table, rows_from_text, slices, texts_of
 from carbonstar.operators.components import components
 from carbonstar.operators.skew import join_counted, join_split
-from carbonstar.sources.workspace import run_dir
+from carbonstar.sources.workspace import run_dir, shuffles_freed
 
-#: Hash slots in which shingles are counted, and documents are marked as candidates.
+#: Hash slots in which shingles are counted.
 SLOTS = 1 << 20
 #: A shingle is common if this share of all documents has it.
 COMMON = 0.002
@@ -115,24 +115,34 @@ class Segments:
         return keys[np.lexsort((keys, cost))[:wanted]].view(np.int64)
 
 
-def common_shingles(docs: DataFrame, n: int, text: str) -> np.ndarray:
-    """Which hash slots hold shingles that many documents have, counted over all documents."""
+def sized_and_counted(docs: DataFrame, n: int, key: str, text: str) -> DataFrame:
+    """(key, n_shingles, class, slot) for every document, and (n_shingles, slot) for hash slots of frequent shingles."""
+    schema = f"key {docs.schema[key].dataType.simpleString()}, n_shingles bigint, class bigint, slot bigint"
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts, rows = word_hashes(), np.zeros(SLOTS, np.int64), 0
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, counts, rows, kind = word_hashes(), np.zeros(SLOTS, np.int64), 0, None
         for batch in batches:
+            kind = batch.column(key).type
             for part in slices(batch, text):
                 rows += part.num_rows
-                found = np.concatenate(shingle_sets(texts_of(part, text), n, words))
-                counts += np.bincount((found & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
+                sets = shingle_sets(texts_of(part, text), n, words)
+                counts += np.bincount((np.concatenate(sets) & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
+                columns = [part.column(key), pa.array(map(len, sets), pa.int64()), pa.array([class_of(s) if len(s) else None for s in sets], pa.int64())]
+                yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(sets), pa.int64())], ["key", "n_shingles", "class", "slot"])
         # What a task leaves out is too little to make up half of the wanted share.
         often = np.flatnonzero(counts > max(1, COMMON / 2 * rows))
-        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(counts[often])], ["slot", "n"])
+        if len(often):
+            none = [pa.nulls(len(often), t) for t in (kind, pa.int64())]
+            yield pa.RecordBatch.from_arrays([none[0], pa.array(counts[often]), none[1], pa.array(often)], ["key", "n_shingles", "class", "slot"])
 
-    least = max(3, COMMON * docs.count())
-    counted = docs.select(text).mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
+    return docs.select(key, text).mapInArrow(run, schema)
+
+
+def common_shingles(counted: DataFrame, documents: int) -> np.ndarray:
+    """Which hash slots hold shingles that many documents have."""
+    often = counted.groupBy("slot").agg(F.sum("n_shingles").alias("n")).where(F.col("n") >= max(3, COMMON * documents))
     common = np.zeros(SLOTS, bool)
-    common[[r["slot"] for r in counted.where(F.col("n") >= least).select("slot").collect()]] = True
+    common[[r["slot"] for r in often.select("slot").collect()]] = True
     return common
 
 
@@ -145,27 +155,31 @@ def near_groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     folder = run_dir(spark, "ngram_join")
 
     def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        with shuffles_freed(spark):
+            df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    def sets_of(schema: str, rows, columns=()):
-        """Rows made of each text's set by `rows`(batch, sets)."""
+    def sets_of(schema: str, rows, keys: DataFrame):
+        """Rows made by `rows` of the sets of documents whose keys are in `keys`; others may be among them."""
+        wanted = spark.sparkContext.broadcast(bit_table(keys.select(F.xxhash64(keys[0]))))
 
         def start():
             words = word_hashes()
-            return lambda batch, texts: rows(batch, shingle_sets(texts, n, words))
 
-        return rows_from_text(docs, schema, start, columns=columns, text=text)
+            def work(batch, texts):
+                chosen = np.flatnonzero(is_marked(wanted.value, batch.column("_hash").to_numpy()))
+                return rows([s for s in shingle_sets([texts[i] for i in chosen], n, words) if len(s)])
 
-    kind = docs.schema[key].dataType.simpleString()
-    sized = written(sets_of(f"key {kind}, n_shingles bigint, class bigint", lambda batch, sets: pa.RecordBatch.from_arrays(
-        [batch.column(key), pa.array(map(len, sets), pa.int64()), pa.array([class_of(s) if len(s) else None for s in sets], pa.int64())], ["key", "n_shingles", "class"]
-    ), [key]), "sized")
+            return work
 
-    index = spark.sparkContext.broadcast(Segments(percent, common_shingles(docs, n, text)))
+        return rows_from_text(docs.withColumn("_hash", F.xxhash64(key)), schema, start, columns=["_hash"], text=text)
 
-    def indexed(_, sets):
-        sets = [s for s in sets if len(s)]
+    found = written(sized_and_counted(docs, n, key, text), "sized")
+    sized = found.where("slot is null").drop("slot")
+    firsts = written(sized.where("class is not null").groupBy("class").agg(F.min("key").alias("first"), F.count("*").alias("n")), "firsts")
+    index = spark.sparkContext.broadcast(Segments(percent, common_shingles(found.where("slot is not null"), sized.count())))
+
+    def indexed(sets):
         keys = [index.value.keys(s) for s in sets]
         counts = [len(k) for k in keys]
         return pa.RecordBatch.from_arrays([
@@ -174,25 +188,18 @@ def near_groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
         ], ["segment", "class", "size"])
 
     by_class = Window.partitionBy("segment").orderBy("class")
-    entries = sets_of("segment bigint, class bigint, size int", indexed).withColumn("first", F.first(F.struct("class", "size")).over(by_class))
+    entries = sets_of("segment bigint, class bigint, size int", indexed, firsts.select("first")).withColumn("first", F.first(F.struct("class", "size")).over(by_class))
     shared = written(entries.where("class != first.class").distinct(), "shared")
     a, b = F.struct("class", "size"), F.col("first")
     alike = 100 * F.least("size", "first.size") >= percent * F.greatest("size", "first.size")
     stars = written(shared.where(alike).select(F.col("class").alias("a"), F.col("first.class").alias("b")).distinct(), "stars")
 
-    marked = np.zeros(SLOTS, bool)
-    candidates = shared.select("class").unionByName(shared.select("first.class"))
-    for row in candidates.select(F.col("class").bitwiseAND(SLOTS - 1).alias("slot")).distinct().toLocalIterator():
-        marked[row["slot"]] = True
-    wanted = spark.sparkContext.broadcast(marked)
-
-    def members(_, sets):
-        names = [class_of(s) if len(s) else None for s in sets]
-        kept = {c: s for c, s in zip(names, sets, strict=True) if c is not None and wanted.value[c & (SLOTS - 1)]}
-        columns = [[s.view(np.int64) for s in kept.values()], [parities(s) for s in kept.values()]]
-        return pa.RecordBatch.from_arrays([pa.array(kept, pa.int64()), *(pa.array(c, pa.list_(pa.int64())) for c in columns)], ["class", "members", "odd"])
+    def members(sets):
+        columns = [[s.view(np.int64) for s in sets], [parities(s) for s in sets]]
+        return pa.RecordBatch.from_arrays([pa.array(map(class_of, sets), pa.int64()), *(pa.array(c, pa.list_(pa.int64())) for c in columns)], ["class", "members", "odd"])
 
-    sets = sets_of("class bigint, members array<bigint>, odd array<bigint>", members)
+    candidates = shared.select("class").unionByName(shared.select("first.class")).distinct()
+    sets = sets_of("class bigint, members array<bigint>, odd array<bigint>", members, firsts.join(candidates, "class").select("first"))
     sets = written(sets.groupBy("class").agg(F.first("members").alias("members"), F.first("odd").alias("odd")), "sets")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
@@ -209,23 +216,24 @@ def near_groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     entries = entries.join(groups.select(F.col("node").alias("class"), "root"), F.col("set.class") == F.col("class"), "left")
     entries = entries.select("segment", "set", F.coalesce("root", "set.class").alias("root"))
     split = entries.groupBy("segment").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one != other").select("segment")
-    entries = entries.join(split, "segment", "left_semi").join(sets.select(F.col("class").alias("of"), "odd"), F.col("set.class") == F.col("of"))
-    open_ = written(entries.select("segment", "set", "root", "odd"), "open")
+    apart = entries.join(split, "segment", "left_semi").groupBy("set", "root").agg(F.collect_set("segment").alias("segments"))
+    apart = written(apart.join(sets.select(F.col("class").alias("of"), "odd"), F.col("set.class") == F.col("of")).drop("of"), "apart")
+    open_ = apart.withColumn("segment", F.explode("segments"))
     x, y = open_.alias("x"), open_.alias("y")
-    apart = F.expr("x.segment = y.segment and x.set.class > y.set.class and x.root != y.root")
+    other = F.expr("x.segment = y.segment and x.set.class > y.set.class and x.root != y.root")
     sizes = F.expr(f"100 * least(x.set.size, y.set.size) >= {percent} * greatest(x.set.size, y.set.size)")
     differing = " + ".join(f"bit_count(x.odd[{i}] ^ y.odd[{i}])" for i in range(8))
     near = F.expr(f"({differing}) * {100 + percent} <= {100 - percent} * (x.set.size + y.set.size)")
-    pairs = x.join(y, apart & sizes & near).select(F.col("x.set.class").alias("a"), F.col("y.set.class").alias("b")).distinct()
+    once = F.expr("x.segment = array_min(array_intersect(x.segments, y.segments))")  # of all that a pair shares
+    pairs = x.join(y, other & sizes & near & once).select(F.col("x.set.class").alias("a"), F.col("y.set.class").alias("b")).distinct()
     rest = linked(written(pairs.join(stars, ["a", "b"], "left_anti"), "rest"), "more_links")
     if not rest.isEmpty():
         groups = components(links.unionByName(rest), "a", "b")
 
-    classes = sized.where("class is not null").groupBy("class").agg(F.min("key").alias("first"), F.count("*").alias("n"))
-    grouped = written(classes.join(groups.withColumnRenamed("node", "class"), "class"), "grouped")
+    grouped = written(firsts.join(groups.withColumnRenamed("node", "class"), "class"), "grouped")
     smallest = grouped.groupBy("root").agg(F.min("first").alias("smallest"), F.count("*").alias("classes"))
     named = join_counted(grouped, smallest, "root", "classes", grouped.count()).select("class", "smallest")
-    classes = classes.join(named, "class", "left").select("class", F.coalesce("smallest", "first").alias("component_id"), "n")
+    classes = firsts.join(named, "class", "left").select("class", F.coalesce("smallest", "first").alias("component_id"), "n")
     found = join_counted(sized, classes, "class", "n", sized.count()).select("key", "n_shingles", "component_id")
     found = found.unionByName(sized.where("class is null").select("key", "n_shingles", F.col("key").alias("component_id")))
     return found.withColumnRenamed("key", key)
@@ -246,5 +254,9 @@ def drop_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str =
     if not found.where("n_shingles > 0").groupBy(key).count().where("count > 1").isEmpty():
         docs = docs.dropDuplicates([key, text])
     own = F.col(key).eqNullSafe(F.col("component_id"))
-    copies = found.groupBy(key).agg(F.bool_or(own).alias("stays")).where("not stays").select(F.col(key).alias("_copy"))
+    copies, folder = found.groupBy(key).agg(F.bool_or(own).alias("stays")).where("not stays").select(F.col(key).alias("_copy")), run_dir(docs.sparkSession, "near_copies")
+    # Written first, so that Spark knows their size and need not shuffle the documents if there are few.
+    with shuffles_freed(docs.sparkSession):
+        copies.write.parquet(folder)
+    copies = docs.sparkSession.read.parquet(folder)
     return docs.join(copies, F.col(key).eqNullSafe(F.col("_copy")), "left_anti")

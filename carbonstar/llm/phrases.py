@@ -27,17 +27,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carbonstar.llm.texts import read_table, rows_from_text
+from carbonstar.llm.texts import bit_table, is_marked, read_table, rows_from_text
 from carbonstar.operators.skew import join_split
 from carbonstar.sources.workspace import run_dir, shuffles_freed
 
-#: Bits of the table that tells which shorter phrases are frequent: 16 MB.
-BITS = 1 << 27
 #: Stripes whose prefix holds only very common words are kept in this many parts.
 PARTS = 64
 #: Text bytes from which a task builds one set of stripes.
 STRIPE_BYTES = 12_000_000
-#: Factors by which the checksums of a phrase's words count for its bit.
+#: Factors by which the checksums of a phrase's words count for its hash.
 _WEIGHTS = (31, 1009)
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -60,9 +58,9 @@ class Corpus:
         self.langs = np.repeat(langs.indices.to_numpy().astype(np.int64), np.diff(split.offsets.to_numpy()))
         self.sums, self.lang_sums = (np.array([zlib.crc32(x.encode()) for x in of], np.int64) for of in (names, self.lang_names.to_pylist()))
 
-    def bits(self, words: int, at: np.ndarray) -> np.ndarray:
-        """The bit of the phrase of so many words that starts at each place."""
-        return (self.lang_sums[self.langs[at]] + sum(w * self.sums[self.tokens[at + i]] for i, w in zip(range(words), _WEIGHTS, strict=False))) % BITS
+    def hashes(self, words: int, at: np.ndarray) -> np.ndarray:
+        """A hash of the phrase of so many words that starts at each place."""
+        return self.lang_sums[self.langs[at]] + sum(w * self.sums[self.tokens[at + i]] for i, w in zip(range(words), _WEIGHTS, strict=False))
 
     def starts(self, words: int, known: np.ndarray | None, known_words: int) -> np.ndarray:
         """Where a phrase of so many words starts of which all parts of `known_words` words are marked in `known`."""
@@ -71,8 +69,7 @@ class Corpus:
         for i in range(words):
             good &= self.tokens[i : n + i] >= 0
         if known is not None:
-            bits = self.bits(known_words, np.arange(len(self.tokens) - known_words + 1))
-            marked = (known[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+            marked = is_marked(known, self.hashes(known_words, np.arange(len(self.tokens) - known_words + 1)))
             for i in range(words - known_words + 1):
                 good &= marked[i : n + i]
         return np.flatnonzero(good)
@@ -154,14 +151,9 @@ def merge_stripes(batches: Iterator[pa.RecordBatch], least: int, together: int =
 
 
 def _marked(phrases: DataFrame, words: int) -> np.ndarray:
-    """The table of bits with those of all `phrases` (lang, phrase) marked; at most 16 MB reach the driver."""
-    bit = F.crc32("lang") + sum(F.lit(w) * F.crc32(F.split("phrase", " ")[i]) for i, w in zip(range(words), _WEIGHTS, strict=False))
-    found = phrases.select((bit % BITS + 1).alias("bit"))  # buckets of 32,768 bits, both counted from 1
-    found = found.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    table = np.zeros((BITS // 32_768, 4096), np.uint8)
-    for row in found.toLocalIterator():
-        table[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return table.ravel()
+    """The table of bits in which `phrases` (lang, phrase) of so many words are marked."""
+    sums = (F.lit(w) * F.crc32(F.split("phrase", " ")[i]) for i, w in zip(range(words), _WEIGHTS, strict=False))
+    return bit_table(phrases.select(F.crc32("lang") + sum(sums)))
 
 
 def merged_stripes(docs: DataFrame, least: int, longest: int, text: str, lang: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,6 +141,10 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.3, text: str = "text") -> DataFrame:
-    """The documents that the classifier accepts, with their own columns."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"))
-    return add_quality(rows, model, threshold, keep=["row"]).where("predicted = 1").select("row.*")
+    """The documents that the classifier accepts. Only the texts go to Python, and a flag comes back."""
+
+    @F.pandas_udf("boolean")
+    def good(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(statistics(texts.fillna("").tolist())) >= threshold)
+
+    return docs.where(good(text))

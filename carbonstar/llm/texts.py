@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Text bytes handed to Python code at once; a longer text makes a slice of its own.
@@ -19,6 +20,9 @@ _ARROW = {
     "array<bigint>": pa.list_(pa.int64()), "array<double>": pa.list_(pa.float64()),
 }
 
+#: Bits of a table that marks hashes: 16 MB, however many there are.
+BITS = 1 << 27
+
 
 class Memo(dict):
     """Remembers `compute(key)` for up to `limit` keys, then starts afresh."""
@@ -38,6 +42,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def bit_table(hashes: DataFrame) -> np.ndarray:
+    """A table of BITS bits in which those of the single column of `hashes` are set. Full tables mark everything."""
+    found = hashes.select((F.pmod(hashes[0], F.lit(BITS)) + 1).alias("bit"))  # buckets of 32,768 bits, both counted from 1
+    found = found.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    table = np.zeros((BITS // 32_768, 4096), np.uint8)
+    for row in found.toLocalIterator():
+        table[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
+
+
+def is_marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bits = hashes % BITS
+    return (table[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def slices(batch: pa.RecordBatch, text: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch with at most `max_bytes` of text each, or one row."""
     lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0)
