@@ -218,13 +218,13 @@ def near_groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     split = entries.groupBy("segment").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one != other").select("segment")
     apart = entries.join(split, "segment", "left_semi").groupBy("set", "root").agg(F.collect_set("segment").alias("segments"))
     apart = written(apart.join(sets.select(F.col("class").alias("of"), "odd"), F.col("set.class") == F.col("of")).drop("of"), "apart")
-    open_ = apart.withColumn("segment", F.explode("segments"))
+    open_ = apart.withColumn("segment", F.explode("segments")).withColumn("before", F.filter("segments", lambda s: s < F.col("segment"))).drop("segments")
     x, y = open_.alias("x"), open_.alias("y")
     other = F.expr("x.segment = y.segment and x.set.class > y.set.class and x.root != y.root")
     sizes = F.expr(f"100 * least(x.set.size, y.set.size) >= {percent} * greatest(x.set.size, y.set.size)")
     differing = " + ".join(f"bit_count(x.odd[{i}] ^ y.odd[{i}])" for i in range(8))
     near = F.expr(f"({differing}) * {100 + percent} <= {100 - percent} * (x.set.size + y.set.size)")
-    once = F.expr("x.segment = array_min(array_intersect(x.segments, y.segments))")  # of all that a pair shares
+    once = F.expr("not arrays_overlap(x.before, y.before)")  # at the first segment that a pair shares
     pairs = x.join(y, other & sizes & near & once).select(F.col("x.set.class").alias("a"), F.col("y.set.class").alias("b")).distinct()
     rest = linked(written(pairs.join(stars, ["a", "b"], "left_anti"), "rest"), "more_links")
     if not rest.isEmpty():
