@@ -26,12 +26,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonstar.llm.texts import Memo, read_table, rows_from_text
+from carbonstar.llm.texts import read_table, rows_from_text
 from carbonstar.sources.workspace import run_dir, shuffles_freed
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A single space between two words: no token of the pattern reaches across it.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Runs of blanks that the pattern would search too long.
 _BLANKS = re.compile(r"[^\S\x1c-\x1f]{500,}")
 ROUNDS = 6
@@ -62,25 +60,22 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 def token_encoder(ranks: dict[bytes, int]):
-    """Text to token ids as bytes; words are encoded once and remembered."""
+    """Text to token ids as bytes."""
     encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     kind = np.uint16 if len(ranks) < 2**16 else np.uint32
-    later = Memo(lambda word: np.array(encoding.encode_ordinary(" " + word), kind).tobytes())
-
     whole = tiktoken.Encoding("blanks", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
-    def plain(text: str) -> bytes:
-        first, *rest = _CUT.split(text)
-        return np.array(encoding.encode_ordinary(first), kind).tobytes() + b"".join(map(later.__getitem__, rest))
+    def packed(tokens: list[int]) -> bytes:
+        return np.array(tokens, kind).tobytes()
 
     def encode(text: str) -> bytes:
         out, at = [], 0
         for run in _BLANKS.finditer(text):
             # The pattern leaves a run's last blank to the word after it, and makes one piece of the others.
             end = run.end() - (run.end() < len(text))
-            out += [plain(text[at : run.start()]), np.array(whole.encode_ordinary(text[run.start() : end]), kind).tobytes()]
+            out += [packed(encoding.encode_ordinary(text[at : run.start()])), packed(whole.encode_ordinary(text[run.start() : end]))]
             at = end
-        return b"".join([*out, plain(text[at:])])
+        return b"".join([*out, packed(encoding.encode_ordinary(text[at:]))])
 
     return encode, np.array([len(ranks)], kind).tobytes()
 
