@@ -28,6 +28,8 @@ def available() -> list[str]:
 def over_typed_star(body: str) -> str:
     """A SELECT over the typed tables, made into a complete statement."""
     body = body.strip().rstrip(";").replace("{LISTED_OFFICES}", LISTED_OFFICES_SQL)
+    if "{DESTINATION_TYPOS}" in body:
+        body = body.replace("{DESTINATION_TYPOS}", _read("destination_typos"))
     return f"{_read('typed_star').strip()}\nSELECT * FROM (\n{body}\n) AS result"
 
 

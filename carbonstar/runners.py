@@ -12,10 +12,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carbonstar.plans import dashboard, estimates, inventory, quality, questions, trends, travel
+from carbonstar.plans import (
+    dashboard, estimates, inventory, itineraries, levels, publication, quality, questions, stays, trends, travel,
+)
 from carbonstar.sources.star import Star, load_star, read_raw_star, table_path
 from carbonstar.sources.workspace import run_dir
-from carbonstar.streaming import jobs
+from carbonstar.streaming import corrections, jobs
 
 
 def over_star(report: Callable[[Star], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
@@ -107,6 +109,19 @@ cotravel_groups = over_star(travel.cotravel_groups)
 transport_shift_savings = over_star(travel.transport_shift_savings)
 emission_change_factors = over_star(travel.emission_change_factors)
 
+frequent_itineraries = over_star(itineraries.frequent_itineraries)
+office_change_points = over_star(levels.office_change_points)
+publishable_trip_statistics = over_star(publication.publishable_trip_statistics)
+
+
+def destination_typos(spark: SparkSession, root: str) -> DataFrame:
+    return stays.destination_typos(_star(spark, root), stays.read_hotel_stays(spark, root))
+
+
+def unrecorded_trips(spark: SparkSession, root: str) -> DataFrame:
+    return stays.unrecorded_trips(_star(spark, root), stays.read_hotel_stays(spark, root))
+
+
 # Estimates and models
 approx_distinct_travellers = over_star(estimates.approx_distinct_travellers)
 approx_distinct_destinations = over_star(estimates.approx_distinct_destinations)
@@ -165,3 +180,13 @@ def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_latest_version(spark: SparkSession, root: str) -> DataFrame:
     return jobs.stream_latest_version(spark, _fact_source(root), run_dir(spark, "stream_latest_version"))
+
+
+def stream_office_deltas(spark: SparkSession, root: str) -> DataFrame:
+    raw = read_raw_star(spark, root)
+    return corrections.stream_office_deltas(spark, _fact_source(root), raw.personnel, run_dir(spark, "stream_office_deltas"))
+
+
+def stream_late_trips(spark: SparkSession, root: str) -> DataFrame:
+    trips = jobs.file_as_glob(table_path(root, "mission"))
+    return corrections.stream_late_trips(spark, _fact_source(root), trips, run_dir(spark, "stream_late_trips"))

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("emission_fact", "personnel", "mission", "materiel", "calendar")
+TABLES = ("emission_fact", "personnel", "mission", "materiel", "calendar", "hotel_stay")
 
 
 def data_dir(sf: str) -> str:
