@@ -2,12 +2,14 @@
 
 Four kinds are found: e-mail addresses, IP addresses, payment card numbers and
 phone numbers. Patterns with validity checks give the base spans. A conditional
-random field over word shapes, trained on a bounded sample of the corpus that
-the patterns have labelled, adds spans that are written unusually but stand
-and look like the base ones.
+random field over word shapes adds spans that the patterns miss, such as
+`jane.doe (at) example.org` or a card number with dots. It learns from a bounded
+sample of the corpus, in which the patterns label what they find and the same
+findings are also written in such other ways.
 
 A null or empty text has no spans. Repeated rows are each reported. Spans count
-code points, with an exclusive end.
+code points, with an exclusive end. The model reads runs of marked words; runs over
+64 words are cut there, so only a span across such a cut can be missed.
 """
 
 from __future__ import annotations
@@ -77,10 +79,14 @@ def _luhn(digits: str) -> bool:
     return (odd + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])) % 10 == 0
 
 
-# Chains for the tagger: neighbouring words with a digit or an at sign. Other
+# Chains for the tagger: neighbouring words with a digit, an at sign (also spelt out in
+# brackets) or a dot between letters, and the word before a lone at sign. Other
 # words are never labelled, which cuts a text into independent short chains.
 N_FEATURES, MAX_CHAIN = 1 << 13, 64
-_MARK, _SPACE, _WORD = re.compile(r"[0-9@]"), re.compile(r"\s"), re.compile(r"\w+")
+_MARK = re.compile(r"[0-9@]|[(\[{]at[)\]}]|(?<=[^\W\d_])\.(?=[^\W\d_])")
+_SPACE, _LONE_AT = re.compile(r"\s"), ("@", "at")
+#: Other ways to write an at sign, an address's dots, a card's separators and a phone number's plus.
+DISGUISES = {"email": (" (at) ", "(at)", "[at]", " @ "), "ip": ("[.]", "(.)", " . "), "card": (".", "_", "/"), "phone": ("00", "tel:", "(+)")}
 LABELS = 1 + 2 * len(KINDS)  # outside; first word and later word of each kind
 _EDGES = " \"'.,;:!?#$%&*|<>[]{}"
 
@@ -98,6 +104,12 @@ def chains(text: str) -> list[list[tuple[int, int]]]:
         last, end = end, stop.start() if stop else len(text)
         if not (last and out and not gap.strip() and len(out[-1]) < MAX_CHAIN):
             out.append([])
+            if text[slice(*_trim(text, start, end))] in _LONE_AT:
+                before = stop_before = len(text[last:start].rstrip()) + last
+                while before > last and not text[before - 1].isspace():
+                    before -= 1
+                if before < stop_before:
+                    out[-1].append((before, stop_before))
         out[-1].append((start, end))
     return out
 
@@ -118,11 +130,43 @@ def _shape(word: str) -> list[int]:
     facts = [
         f"s{full[:40]}", f"c{short[:40]}", f"n{min(len(digits), 20)}", f"@{word.count('@')}.{min(word.count('.'), 5)}",
         f"+{word[:1] == '+'}{'(' in word}", f"l{16 <= len(digits) <= 19 and digits.isascii() and _luhn(digits)}",
-        f"i{all(len(p) < 4 and int(p) < 256 for p in word.split('.') if p.isascii() and p.isdigit())}",
+        f"i{_is_ip(word)}", f"w{word if word in _LONE_AT else ''}",
     ]
     return [zlib.crc32(f.encode()) % N_FEATURES for f in facts]
 
 
+def _is_ip(word: str) -> bool:
+    parts = re.findall(r"[0-9]+", word)
+    return len(parts) == 4 and all(len(p) < 4 and int(p) < 256 for p in parts)
+
+
+def _is_possible(kind: str, found: str) -> bool:
+    """Whether a span that the model proposes holds what its kind needs, however it is written."""
+    digits = re.sub(r"[^0-9]", "", found)
+    if kind == "card":
+        return 16 <= len(digits) <= 19 and _luhn(digits)
+    if kind == "phone":
+        return 8 <= len(digits) <= 17  # with 00 in front
+    return _is_ip(found) if kind == "ip" else re.search(r"\w\W*(?:@|\bat\b)\W*\w.*\.\w", found) is not None
+
+
+def disguised(text: str, spans: list[Span], ways: dict[str, tuple[str, ...]] = DISGUISES) -> tuple[str, list[Span]]:
+    """The text with its findings written in other ways, and where they are then."""
+    out, found, end, length = [], [], 0, 0
+    for kind, s, e in sorted(spans, key=lambda s: s[1:]):
+        if s < end or not ways.get(kind):
+            continue
+        old = text[s:e]
+        way = ways[kind][zlib.crc32(old.encode("utf-8", "replace")) % len(ways[kind])]
+        new = way.join(re.findall(".{1,4}", re.sub("[ -]", "", old))) if kind == "card" else old.replace({"email": "@", "ip": ".", "phone": "+"}[kind], way)
+        length += s - end
+        found.append((kind, length, length + len(new)))
+        length += len(new)
+        out += [text[end:s], new]
+        end = e
+    return "".join([*out, text[end:]]), found
+
+
 def _features(text: str, chain: list[tuple[int, int]], shape: Memo) -> np.ndarray:
     words = [shape[text[slice(*_trim(text, s, e))]] for s, e in chain]
     around = [[N_FEATURES - 1] * 2, *(w[1:3] for w in words), [N_FEATURES - 2] * 2]
@@ -148,10 +192,10 @@ def _with_spans(runs: list, spans: list[Span]):
         yield run, near
 
 
-def fit_tagger(docs: DataFrame, sample: int = 5000, text: str = "text") -> tagger.ChainModel:
+def fit_tagger(docs: DataFrame, sample: int = 5000, text: str = "text", ways: dict[str, tuple[str, ...]] = DISGUISES) -> tagger.ChainModel:
     """Train on `sample` chains in the order of a hash of their shapes; the patterns label them.
 
-    Equal chains count once, so groups of copies don't crowd out the rest.
+    Texts with findings are read twice, the second time with the findings written in other `ways`. Equal chains count once, so groups of copies don't crowd out the rest.
     """
 
     def start():
@@ -160,11 +204,13 @@ def fit_tagger(docs: DataFrame, sample: int = 5000, text: str = "text") -> tagge
         def work(_, texts):
             feats, gold = {}, []
             for t in texts:
-                for run, near in _with_spans(chains(t), base_spans(t)):
-                    key = _features(t, run, shape).astype(np.int32).tobytes()
-                    if key not in feats:
-                        feats[key] = len(gold)
-                        gold.append(_gold(run, near))
+                base = base_spans(t)
+                for version, spans in ((t, base), disguised(t, base, ways))[: 2 if base else 1]:
+                    for run, near in _with_spans(chains(version), spans):
+                        key = _features(version, run, shape).astype(np.int32).tobytes()
+                        if key not in feats:
+                            feats[key] = len(gold)
+                            gold.append(_gold(run, near))
             return pa.RecordBatch.from_arrays([pa.array(list(feats), pa.binary()), pa.array(gold, pa.list_(pa.int32()))], ["feats", "gold"])
 
         return work
@@ -188,8 +234,9 @@ def _more_spans(texts: list[str], base: list[list[Span]], model: tagger.ChainMod
         for a, b in pairwise([*cuts, len(path)]):
             if path[a]:
                 start, end = _trim(texts[i], run[a][0], run[b - 1][1])
-                if start < end and not any(s < end and start < e for _, s, e in known):
-                    more[i].append((KINDS[(path[a] - 1) // 2], start, end))
+                kind = KINDS[(path[a] - 1) // 2]
+                if start < end and not any(s < end and start < e for _, s, e in known) and _is_possible(kind, texts[i][start:end]):
+                    more[i].append((kind, start, end))
     return more
 
 
