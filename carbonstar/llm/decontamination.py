@@ -182,7 +182,7 @@ def _windows(docs: DataFrame, key: str, text: str, wanted: np.ndarray, lengths:
         return work
 
     docs = docs.withColumn("_doc", F.xxhash64(text))
-    return rows_from_text(docs, f"key {kind}, doc bigint, at int, window bigint, values array<string>", start, columns=[key, "_doc"], text=text)
+    return rows_from_text(docs, f"key {kind}, doc bigint, at int, window bigint, values array<string>", start, columns=[key, "_doc"], text=text, slice_bytes=1_000_000)
 
 
 def passages(hits: list[tuple], least: float) -> Iterator[list[list[tuple]]]:
