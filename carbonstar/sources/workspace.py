@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,15 +34,19 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 @contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Inside, every job removes its shuffle files when it ends, not only when the driver collects garbage.
-
-    For steps that write their result. A DataFrame that is used again afterwards is computed anew.
-    """
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Inside, the session has this setting; afterwards it has its former one."""
     before = spark.conf.get(name, None)
-    spark.conf.set(name, "true")
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside, every job removes its shuffle files when it ends, not only when the driver collects garbage.
+
+    For steps that write their result. A DataFrame that is used again afterwards is computed anew.
+    """
+    return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

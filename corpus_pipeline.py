@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carbonstar.llm import decontamination, ngram_join, pieces, quality, secrets
 from carbonstar.llm.texts import read_table
-from carbonstar.sources.workspace import run_dir
+from carbonstar.sources.workspace import run_dir, session_setting
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -50,10 +50,15 @@ STAGES = [
 ]
 
 
+#: Documents handed to Python at once. With Spark's 10,000, two tasks hold over 300 MB more.
+BATCH_ROWS = 1000
+
+
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the folder's `documents`; each one's result is written and read again."""
     docs, folder = read_table(spark, root, "documents"), run_dir(spark, "corpus_pipeline")
     for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, root).write.parquet(f"{folder}/{i}")
+        with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS)):
+            stage(spark, docs, root).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")
     return docs
