@@ -7,12 +7,12 @@ resume from their checkpoint when called again with the same output folder.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from carbonstar.functions.measures import micros, parse_kg, tonnes
 from carbonstar.operators.quality import FACT_COLUMNS, FACT_KEY
@@ -86,6 +86,16 @@ def stream_office_deltas(
 
 
 TRIP_COLUMNS = ("mission_type", "destination", "transport", "distance_km")
+COMPLETED = (
+    "emission_id bigint, person_id bigint, date_id bigint, kg_co2e decimal(18,6), recorded_at timestamp, "
+    "mission_type string, destination string, transport string, distance_km double"
+)
+
+
+def _near(stored: DataFrame, key: str, new: DataFrame, new_key: str) -> DataFrame:
+    """The stored rows within the range of the new keys; files outside it aren't read."""
+    low, high = new.agg(F.min(new_key), F.max(new_key)).first()
+    return stored.where(F.col(key).between(F.lit(low).cast("bigint"), F.lit(high).cast("bigint")))
 
 
 def stream_late_trips(
@@ -93,33 +103,40 @@ def stream_late_trips(
 ) -> DataFrame:
     """Trip emissions with their trip's details, appended to `<out_dir>/completed` as soon as both have arrived.
 
-    Either side waits for the other however long it takes, so both stay in the join's
-    state; use the RocksDB state store for large streams. `waiting_trips` lists the
-    emissions whose trip hasn't arrived.
+    Either side waits for the other however long it takes, so both are stored as they
+    arrive. A batch joins its emissions with all trips so far, and its trips with the
+    emissions of earlier batches. A batch that runs again rewrites its own folders.
+    `waiting_trips` lists the emissions whose trip hasn't arrived.
     """
-    trips = fact_stream(spark, facts, max_files_per_trigger).where(kind_is(MISSION))
+    emissions = fact_stream(spark, facts, max_files_per_trigger).where(kind_is(MISSION))
     reader = spark.readStream.schema(raw_schema("mission"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     details = reader.parquet(missions).select("mission_id", *TRIP_COLUMNS)
-    done = trips.join(details, F.col("emission_id") == F.col("mission_id")).select(
-        "emission_id", "person_id", "date_id", parse_kg("amount_kg").alias("kg_co2e"), "recorded_at", *TRIP_COLUMNS
-    )
+    both = emissions.withColumn("is_trip", F.lit(False)).unionByName(details.withColumn("is_trip", F.lit(True)), allowMissingColumns=True)
     path = f"{out_dir}/completed"
-    _run(done.writeStream.format("parquet").option("path", path).outputMode("append"), f"{out_dir}/_checkpoint")
+
+    def complete(batch: DataFrame, batch_id: int) -> None:
+        _publish_complete(f"{out_dir}/trips")(batch.where("is_trip").select(*details.columns), batch_id)
+        _publish_complete(f"{out_dir}/emissions")(batch.where("not is_trip").select(*FACT_COLUMNS), batch_id)
+        arrived, trips = (batch.sparkSession.read.parquet(f"{out_dir}/{side}").where(F.col("batch") <= batch_id) for side in ("emissions", "trips"))
+        is_new = F.col("batch") == batch_id
+        new_arrived, new_trips = arrived.where(is_new), trips.where(is_new)
+        pairs = [(new_arrived, _near(trips, "mission_id", new_arrived, "emission_id") if batch_id else new_trips)]
+        if batch_id:
+            pairs.append((_near(arrived.where(~is_new), "emission_id", new_trips, "mission_id"), new_trips))
+        done = [a.drop("batch").join(t.drop("batch"), F.col("emission_id") == F.col("mission_id")) for a, t in pairs]
+        columns = ("emission_id", "person_id", "date_id", parse_kg("amount_kg").alias("kg_co2e"), "recorded_at", *TRIP_COLUMNS)
+        _publish_complete(path)(reduce(DataFrame.unionByName, done).select(*columns), batch_id)
+
+    _run(both.writeStream.foreachBatch(complete), f"{out_dir}/_checkpoint")
     stored = _read_or_none(spark, path)
-    return spark.createDataFrame([], done.schema) if stored is None else stored.select(*done.columns)
+    return spark.createDataFrame([], COMPLETED) if stored is None else stored.drop("batch")
 
 
 def waiting_trips(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The raw trip emissions that `stream_late_trips` has read but whose trip row hasn't arrived, from its state."""
-
-    def side(name: str) -> DataFrame:
-        return spark.read.format("statestore").option("joinSide", name).load(f"{out_dir}/_checkpoint").select("value.*")
-
-    try:
-        facts, details = side("left"), side("right")
-    except AnalysisException:
+    """The raw trip emissions that `stream_late_trips` has read but whose trip row hasn't arrived."""
+    emissions, trips = (_read_or_none(spark, f"{out_dir}/{side}") for side in ("emissions", "trips"))
+    if emissions is None:
         return spark.createDataFrame([], FACT_SCHEMA)
-    waiting = facts.join(details.select(F.col("mission_id").alias("emission_id")), "emission_id", "left_anti")
-    return waiting.withColumn("kind", F.lit(MISSION)).select(*FACT_COLUMNS)
+    return emissions.select(*FACT_COLUMNS).join(trips.select(F.col("mission_id").alias("emission_id")), "emission_id", "left_anti").select(*FACT_COLUMNS)

@@ -1,6 +1,7 @@
 """Streams with restated and late rows, stopped and resumed at every file (all rows made up for the test)."""
 
 import datetime as dt
+import os
 import random
 import tempfile
 
@@ -74,3 +75,11 @@ def test_trips_are_completed_whichever_side_comes_first(spark):
         assert sorted((r["emission_id"], r["person_id"], r["destination"]) for r in done.collect()) == want
         waiting = sorted(f[:5] for f in trips if f[0] not in {m[0] for m in known})
         assert sorted(tuple(r)[:5] for r in waiting_trips(spark, out).collect()) == waiting
+
+
+def test_late_trips_are_stored_and_not_held_in_memory(spark):
+    facts, missions, out = folder(), folder(), folder()
+    add_file(spark, [(1, 1, 1, "mission", "5", at(1))], "emission_fact", facts)
+    add_file(spark, [(1, "Other", "Oslo", "PLANE", None, "long")], "mission", missions)
+    assert stream_late_trips(spark, facts, missions, out).count() == 1
+    assert not os.path.exists(f"{out}/_checkpoint/state")
