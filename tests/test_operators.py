@@ -11,6 +11,7 @@ from carbonstar.operators.components import connected_components
 from carbonstar.operators.ordered import exact_percentiles, ordered_positions
 from carbonstar.operators.quality import FACT_COLUMNS, latest_versions
 from carbonstar.operators.skew import join_split
+from carbonstar.plans import quality
 from carbonstar.sources.keyed_table import merge_latest, read_keyed_table, write_keyed_table
 
 
@@ -163,3 +164,12 @@ def test_split_join_keeps_rows_without_a_key(spark):
     right = spark.createDataFrame([(1, "a"), (2, "b")], "k int, found string")
     got = join_split(left, right, "k", "v", 102, rows=10, how="left")
     assert sorted(map(str, got.collect())) == sorted(map(str, left.join(right, "k", "left").collect()))
+
+
+def test_ids_without_subject_are_counted_in_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(quality, "KEYS_PER_TASK", 10)
+    facts = spark.createDataFrame([(i % 60 or None, "mission") for i in range(90)] + [(500, "other")], "emission_id long, kind string")
+    trips = spark.createDataFrame([(i,) for i in [*range(5, 60), *range(5, 20), None]], "mission_id long")
+    found = quality._without_subject(facts, trips, "mission")
+    assert [tuple(r) for r in found.collect()] == [("mission", 10)]  # 1 to 4 and null, twice each
+    assert "emission_id#" in (plan := found._jdf.queryExecution().optimizedPlan().toString()) and ", 17" in plan
