@@ -79,6 +79,11 @@ def test_clusters_assign_each_traveller_to_nearest_centre(star):
     assert (labels == out["cluster"].to_numpy()).mean() > 0.99
 
 
+def test_clusters_read_stored_profiles(star):
+    plan = estimates.traveller_clusters(star)._jdf.queryExecution().optimizedPlan().toString()
+    assert "mission_id" not in plan and "emission_id" not in plan
+
+
 def test_forecast_matches_least_squares(star):
     got = estimates.monthly_emission_forecast(star).toPandas()
     hist = trends.office_month_emissions(star).toPandas()
