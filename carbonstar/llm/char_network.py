@@ -46,30 +46,46 @@ class CharNetwork:
         return np.concatenate(parts) if parts else np.zeros(0)
 
 
-def train(x: np.ndarray, y: np.ndarray, epochs: int = 12, d: int = 8, n_filters: int = 32, seed: int = 7) -> CharNetwork:
-    """Fit by Adam on the logistic loss."""
-    rng = np.random.default_rng(seed)
-    span = CharNetwork.span
-    net = CharNetwork(
-        rng.normal(0, 0.5, (N_CLASSES, d)), rng.normal(0, (span * d) ** -0.5, (span * d, n_filters)),
-        np.zeros(n_filters), rng.normal(0, 0.1, n_filters), np.zeros(1),
-    )
-    weights = [net.chars, net.filters, net.bias, net.out, net.shift]
-    first, second, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
-    for _ in range(epochs):
-        order = rng.permutation(len(x))
-        for rows in np.array_split(order, max(1, len(x) // 64)) if len(x) else []:
+def _shapes(d: int = 8, n_filters: int = 32) -> list[tuple[int, ...]]:
+    return [(N_CLASSES, d), (CharNetwork.span * d, n_filters), (n_filters,), (n_filters,), (1,)]
+
+
+class Training:
+    """A network while it learns by Adam on the logistic loss.
+
+    All its numbers are in one array, so that training can go on elsewhere, and
+    from the mean of what several tasks have learned: the weights, the running means of
+    the gradients and of their squares, and the number of steps.
+    """
+
+    def __init__(self, state: np.ndarray | None = None, seed: int = 7):
+        shapes = _shapes()
+        sizes = [int(np.prod(shape)) for shape in shapes]
+        n = sum(sizes)
+        self.state = np.zeros(3 * n + 1) if state is None else np.array(state, float)
+        self.weights, self.first, self.second = self.state[:-1].reshape(3, n)
+        self.network = CharNetwork(*(w.reshape(shape) for w, shape in zip(np.split(self.weights, np.cumsum(sizes)[:-1]), shapes, strict=True)))
+        if state is None:
+            rng = np.random.default_rng(seed)
+            for part, spread in ((self.network.chars, 0.5), (self.network.filters, shapes[1][0] ** -0.5), (self.network.out, 0.1)):
+                part[:] = rng.normal(0, spread, part.shape)
+
+    def learn(self, x: np.ndarray, y: np.ndarray, cost: np.ndarray, size: int = 64) -> None:
+        """One pass over the rows in their order; `cost` weighs each row's loss."""
+        net = self.network
+        span, d = net.span, net.chars.shape[1]
+        for rows in np.array_split(np.arange(len(x)), max(1, len(x) // size)) if len(x) else []:
             seen, patches, top, hidden, p = net._forward(x[rows])
-            loss = (p - y[rows]) / len(rows)
+            loss = cost[rows] * (p - y[rows]) / len(rows)
             back = loss[:, None] * net.out * (hidden > 0)  # rows x filters
             used = np.take_along_axis(patches, top[:, :, None], 1)  # rows x filters x (span * d)
             to_patch = back[:, :, None] * net.filters.T
             chars = np.zeros_like(net.chars)
             np.add.at(chars, np.take_along_axis(seen, top[:, :, None], 1), to_patch.reshape(*top.shape, span, d))
-            grads = [chars, np.einsum("nf,nfk->kf", back, used), back.sum(0), loss @ hidden, loss.sum(keepdims=True)]
-            step += 1
-            for w, g, m, v in zip(weights, grads, first, second, strict=True):
-                m += 0.1 * (g - m)
-                v += 0.001 * (g * g - v)
-                w -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    return net
+            grads = (chars, np.einsum("nf,nfk->kf", back, used), back.sum(0), loss @ hidden, loss.sum(keepdims=True))
+            g = np.concatenate([part.ravel() for part in grads])
+            self.state[-1] += 1
+            step = self.state[-1]
+            self.first += 0.1 * (g - self.first)
+            self.second += 0.001 * (g * g - self.second)
+            self.weights -= 0.01 * (self.first / (1 - 0.9**step)) / (np.sqrt(self.second / (1 - 0.999**step)) + 1e-8)

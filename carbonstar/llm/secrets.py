@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonstar.llm.char_network import CharNetwork, encode, train
+from carbonstar.llm.char_network import CharNetwork, Training, encode
 from carbonstar.llm.texts import add_from_text, read_table, rows_from_text
+from carbonstar.sources.workspace import shared_dir
 
 KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -118,29 +119,26 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def calibrate(scores: np.ndarray, y: np.ndarray, steps: int = 200) -> tuple[float, float]:
+def calibrate(scores: np.ndarray, y: np.ndarray, rows: np.ndarray | None = None, steps: int = 200) -> tuple[float, float]:
     """Slope and shift that turn log-odds of scores into probabilities of held-out labels (Platt scaling).
 
-    Labels are smoothed by the number of each, so that separable ones give finite odds.
+    `rows` is the number of rows with each score and label, by default one. Labels are
+    smoothed by the number of each, so that separable ones give finite odds.
     """
-    x, n = _logit(scores), np.array([np.sum(y == 0), np.sum(y == 1)])
+    rows = np.ones(len(y)) if rows is None else rows
+    x, n = _logit(scores), np.array([rows[y == 0].sum(), rows[y == 1].sum()])
     goal = np.where(y == 1, (n[1] + 1) / (n[1] + 2), 1 / (n[0] + 2))
     design, weights = np.stack([x, np.ones_like(x)], axis=1), np.array([1.0, 0.0])
     for _ in range(steps):
         p = _sigmoid(design @ weights)
-        curve = (design * (p * (1 - p))[:, None]).T @ design + 1e-3 * np.eye(2)
-        step = np.linalg.solve(curve, design.T @ (goal - p))
+        curve = (design * (rows * p * (1 - p))[:, None]).T @ design + 1e-3 * np.eye(2)
+        step = np.linalg.solve(curve, design.T @ (rows * (goal - p)))
         weights += step / max(1.0, np.abs(step).max())
     return float(max(weights[0], 1e-3)), float(weights[1])
 
 
-def fit_network(docs: DataFrame, sample: int = 4000, recall: float = 0.95, text: str = "text") -> SecretModel:
-    """Train on up to `sample` findings of each label, in the order of a hash.
-
-    A quarter of them is held out to calibrate the scores, and with it all findings
-    under UNSEEN_NAMES. The threshold is the highest score that still finds the share
-    `recall` of the latter (of all held-out findings, if there are none).
-    """
+def labelled_windows(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Every different window of the texts' candidates: near, secret, unseen (a secret under UNSEEN_NAMES) and held (out of training)."""
 
     def start():
         def work(_, texts):
@@ -148,25 +146,74 @@ def fit_network(docs: DataFrame, sample: int = 4000, recall: float = 0.95, text:
             for t in texts:
                 if found := candidates(t):
                     for (s, e), known in zip(found, _known(found, base_spans(t)), strict=True):
-                        seen |= dict.fromkeys((w for near in _windows(t, s, e) for w in ([near, renamed(near)] if known else [near])), known)
-            return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.bool_())], ["near", "secret"])
+                        seen |= dict.fromkeys(((w, known) for near in _windows(t, s, e) for w in ([near, renamed(near)] if known else [near])))
+            return pa.RecordBatch.from_arrays([pa.array([w for w, _ in seen], pa.string()), pa.array([k for _, k in seen], pa.bool_())], ["near", "secret"])
 
         return work
 
-    rows = rows_from_text(docs, "near string, secret boolean", start, text=text)
-    mixed = F.xxhash64("near")
-    picked = [rows.where(c).orderBy(mixed, "near").limit(sample) for c in (F.col("secret"), ~F.col("secret"))]
-    chosen = picked[0].unionByName(picked[1]).collect()
-    if not any(r["secret"] for r in chosen) or all(r["secret"] for r in chosen):
-        return SecretModel(train(np.zeros((0, WIDTH), int), np.zeros(0)), 1.0, 0.0, 2.0)  # nothing to tell apart: base spans only
-    x, y = encode([r["near"] for r in chosen], WIDTH), np.array([r["secret"] for r in chosen], float)
-    unseen = np.array([r["secret"] and any(name in r["near"][:BEFORE] for name in UNSEEN_NAMES) for r in chosen])
-    held = (np.arange(len(y)) % 4 == 0) | unseen
-    network = train(x[~held], y[~held])
-    scores = network.score(x[held])
-    slope, shift = calibrate(scores, y[held])
-    true = np.sort(_sigmoid(slope * _logit(scores[unseen[held] if unseen.any() else y[held] == 1]) + shift))
-    return SecretModel(network, slope, shift, float(true[int((1 - recall) * len(true))]) if len(true) else 2.0)
+    rows = rows_from_text(docs, "near string, secret boolean", start, text=text).distinct()
+    unseen = F.col("secret") & F.substring("near", 1, BEFORE).rlike("|".join(UNSEEN_NAMES))
+    return rows.withColumn("unseen", unseen).withColumn("held", F.col("unseen") | (F.pmod(F.xxhash64("near"), F.lit(4)) == 0))
+
+
+def _train(rows: DataFrame, cost: dict[bool, float], passes: int) -> CharNetwork:
+    """Each task learns from all its rows; after every pass, all go on from the mean of what they learned."""
+    training = Training()
+    for _ in range(passes):
+        state = training.state
+
+        def learn(batches, state=state):
+            own, n = Training(state), 0
+            for batch in batches:
+                y = np.array(batch.column("secret").to_pylist(), float)
+                own.learn(encode(batch.column("near").to_pylist(), WIDTH), y, np.where(y == 1, cost[True], cost[False]))
+                n += len(y)
+            if n:
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(state))), pa.array(own.state * n), pa.array(np.full(len(state), n))], ["place", "value", "n"])
+
+        learned = rows.select("near", "secret").mapInArrow(learn, "place bigint, value double, n bigint")
+        # Added in order of size, so that the sum doesn't depend on which task ends first.
+        total = F.aggregate(F.array_sort(F.collect_list("value")), F.lit(0.0), lambda a, b: a + b)
+        means = learned.groupBy("place").agg((total / F.sum("n")).alias("mean")).collect()
+        training = Training(np.array([r["mean"] for r in sorted(means, key=lambda r: r["place"])]))
+    return training.network
+
+
+def fit_network(docs: DataFrame, recall: float = 0.95, text: str = "text", passes: int = 12, steps: int = 96_000) -> SecretModel:
+    """Train on all key-like strings of the texts.
+
+    A quarter of them is held out to calibrate the scores, and with it all findings
+    under UNSEEN_NAMES. The threshold is the highest score that still finds the share
+    `recall` of the latter (of all held-out findings, if there are none). There are up
+    to `passes` passes over the rows, and at least two; fewer once each task has learned from `steps` rows.
+    """
+    shared_dir(docs.sparkSession)
+    rows = labelled_windows(docs, text).sortWithinPartitions(F.xxhash64("near"), "near", "secret").checkpoint()
+    none = SecretModel(Training().network, 1.0, 0.0, 2.0)  # nothing to tell apart: base spans only
+    counts = {(r["secret"], r["held"]): r["count"] for r in rows.groupBy("secret", "held").count().collect()}
+    known = [counts.get((label, False), 0) for label in (False, True)]
+    if not all(known):
+        return none
+    cost = {label: (sum(known) / 2 / known[label]) ** 0.5 for label in (False, True)}
+    # A pass over fewer rows than this would teach a task too little before the means are taken.
+    tasks = max(1, min(rows.rdd.getNumPartitions(), sum(known) * passes // steps))
+    network = _train(rows.where("not held").coalesce(tasks), cost, min(passes, max(2, -(-steps * tasks // sum(known)))))
+
+    def score(batches):
+        for batch in batches:
+            odds = _logit(network.score(encode(batch.column("near").to_pylist(), WIDTH)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.floor(odds * 100) / 100), batch.column("secret"), batch.column("unseen")], ["odds", "secret", "unseen"])
+
+    scored = rows.where("held").select("near", "secret", "unseen").mapInArrow(score, "odds double, secret boolean, unseen boolean")
+    held = scored.groupBy("odds", "secret", "unseen").count().orderBy("odds", "secret", "unseen").toPandas()
+    odds, secret, unseen, n = (held[c].to_numpy() for c in ("odds", "secret", "unseen", "count"))
+    slope, shift = calibrate(_sigmoid(odds), secret.astype(float), n)
+    true = (unseen if unseen.any() else secret).astype(bool)
+    if not true.any():
+        return SecretModel(network, slope, shift, 2.0)
+    found = np.cumsum(n[true])
+    lowest = odds[true][np.searchsorted(found, int((1 - recall) * found[-1]), side="right")]
+    return SecretModel(network, slope, shift, float(_sigmoid(slope * lowest + shift)))
 
 
 def all_spans(texts: list[str], model: SecretModel) -> tuple[list[list[Span]], list[list[Span]], list[float]]:
