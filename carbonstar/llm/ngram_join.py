@@ -38,6 +38,8 @@ from carbonstar.sources.workspace import run_dir, shuffles_freed
 SLOTS = 1 << 20
 #: A shingle is common if this share of all documents has it.
 COMMON = 0.002
+#: Earlier segments that a set carries into each of its segments.
+EARLIER = 8
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -146,6 +148,17 @@ def common_shingles(counted: DataFrame, documents: int) -> np.ndarray:
     return common
 
 
+def by_segment(sets: DataFrame) -> DataFrame:
+    """A row for each of a set's sorted `segments`, with the EARLIER ones right before it.
+
+    Sets that have one of those in common met there already. Rows don't grow with
+    the number of segments; a pair may meet again after a long gap, but never misses its first segment.
+    """
+    rows = sets.select("*", F.posexplode("segments").alias("at", "segment"))
+    before = F.slice("segments", F.greatest(F.col("at") - EARLIER, F.lit(0)) + 1, F.least("at", F.lit(EARLIER)))
+    return rows.withColumn("before", before).drop("segments", "at")
+
+
 def near_groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component_id) for every row; linked sets have a similarity of `percent` hundredths or more.
 
@@ -216,15 +229,15 @@ def near_groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     entries = entries.join(groups.select(F.col("node").alias("class"), "root"), F.col("set.class") == F.col("class"), "left")
     entries = entries.select("segment", "set", F.coalesce("root", "set.class").alias("root"))
     split = entries.groupBy("segment").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one != other").select("segment")
-    apart = entries.join(split, "segment", "left_semi").groupBy("set", "root").agg(F.collect_set("segment").alias("segments"))
+    apart = entries.join(split, "segment", "left_semi").groupBy("set", "root").agg(F.sort_array(F.collect_set("segment")).alias("segments"))
     apart = written(apart.join(sets.select(F.col("class").alias("of"), "odd"), F.col("set.class") == F.col("of")).drop("of"), "apart")
-    open_ = apart.withColumn("segment", F.explode("segments")).withColumn("before", F.filter("segments", lambda s: s < F.col("segment"))).drop("segments")
+    open_ = by_segment(apart)
     x, y = open_.alias("x"), open_.alias("y")
     other = F.expr("x.segment = y.segment and x.set.class > y.set.class and x.root != y.root")
     sizes = F.expr(f"100 * least(x.set.size, y.set.size) >= {percent} * greatest(x.set.size, y.set.size)")
     differing = " + ".join(f"bit_count(x.odd[{i}] ^ y.odd[{i}])" for i in range(8))
     near = F.expr(f"({differing}) * {100 + percent} <= {100 - percent} * (x.set.size + y.set.size)")
-    once = F.expr("not arrays_overlap(x.before, y.before)")  # at the first segment that a pair shares
+    once = F.expr("not arrays_overlap(x.before, y.before)")  # not at every segment that a pair shares
     pairs = x.join(y, other & sizes & near & once).select(F.col("x.set.class").alias("a"), F.col("y.set.class").alias("b")).distinct()
     rest = linked(written(pairs.join(stars, ["a", "b"], "left_anti"), "rest"), "more_links")
     if not rest.isEmpty():

@@ -49,6 +49,20 @@ def test_groups_equal_those_of_all_pairs(spark, rows, n, percent):
     assert all(r["n_shingles"] == len(sets[r["doc_id"]]) for r in found)
 
 
+def test_rows_by_segment_stay_small_and_every_pair_meets(spark):
+    rng = random.Random(4)
+    segments = {i: sorted(rng.sample(range(300), k)) for i, k in enumerate((1, 2, 40, 200, 290))}
+    found = ngram_join.by_segment(spark.createDataFrame(list(segments.items()), "set long, segments array<long>")).collect()
+    before = {(r["set"], r["segment"]): set(r["before"]) for r in found}
+    assert set(before) == {(i, s) for i, of in segments.items() for s in of}
+    assert max(map(len, before.values())) == ngram_join.EARLIER
+    for a in segments:
+        for b in segments:
+            common = sorted(set(segments[a]) & set(segments[b]))
+            met = [s for s in common if not before[a, s] & before[b, s]]
+            assert met[:1] == common[:1]
+
+
 def test_one_of_each_group_stays(spark, rows):
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, component_id string")
     kept = ngram_join.drop_near_copies(docs)
