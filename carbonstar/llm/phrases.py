@@ -4,11 +4,12 @@ Every prefix keeps a stripe, the counts of what follows it. Tasks build stripes
 from whole texts, and equal prefixes merge theirs element by element. A merged
 stripe gives the counts of all extensions of its prefix and their total; the
 largest ones tell which phrases only ever occur inside a longer one. A phrase can
-only be frequent if all shorter phrases in it are, so stripes leave out what
-holds a shorter one that isn't.
+only be frequent if all shorter phrases in it are, and if its hash is. So phrases of
+two and three words are first counted by their hashes, which take little space, and
+stripes leave out what holds one that can't be frequent.
 
-Which are is looked up in a table of bits of fixed size. A false positive there
-costs time and nothing else, as all counts are exact.
+Which can is looked up in a table of bits of fixed size. Equal hashes and false
+positives there cost time and nothing else, as the counts in stripes are exact.
 
 Everything is counted per language. Null and empty texts hold no phrase, rows
 without a language belong to `und`, repeated rows count each time, and an empty
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,12 +33,14 @@ from carbonstar.llm.texts import bit_table, is_marked, read_table, rows_from_tex
 from carbonstar.operators.skew import join_split
 from carbonstar.sources.workspace import run_dir, shuffles_freed
 
-#: Stripes whose prefix holds only very common words are kept in this many parts.
+#: Stripes with a very common prefix are kept in this many parts.
 PARTS = 64
 #: Text bytes from which a task builds one set of stripes.
 STRIPE_BYTES = 12_000_000
+#: Number of different hashes, and of the ranges of them that are counted together.
+HASHES, RANGES = 1 << 32, 1024
 #: Factors by which the checksums of a phrase's words count for its hash.
-_WEIGHTS = (31, 1009)
+_WEIGHTS = (31, 1009, 52_361)
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _SIGNS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _BREAKS, b"abcdefghijklmnopqrstuvwxyz" + b"." * len(_BREAKS))
@@ -60,7 +64,8 @@ class Corpus:
 
     def hashes(self, words: int, at: np.ndarray) -> np.ndarray:
         """A hash of the phrase of so many words that starts at each place."""
-        return self.lang_sums[self.langs[at]] + sum(w * self.sums[self.tokens[at + i]] for i, w in zip(range(words), _WEIGHTS, strict=False))
+        sums = sum(w * self.sums[self.tokens[at + i]] for i, w in zip(range(words), _WEIGHTS, strict=False))
+        return (self.lang_sums[self.langs[at]] + sums) % HASHES
 
     def starts(self, words: int, known: np.ndarray | None, known_words: int) -> np.ndarray:
         """Where a phrase of so many words starts of which all parts of `known_words` words are marked in `known`."""
@@ -85,19 +90,30 @@ class Corpus:
         first[group[::-1]] = at[::-1]
         return first, np.bincount(group, minlength=len(found))
 
+    def hash_counts(self, words: int, known: np.ndarray) -> pa.RecordBatch:
+        """How often each hash of a phrase of so many words occurs, by ranges of hashes.
+
+        Left out are phrases with a part, shorter by one word, that isn't marked in `known`.
+        """
+        hashes, counts = np.unique(self.hashes(words, self.starts(words, known, words - 1)), return_counts=True)
+        ranges, cuts = np.unique(hashes // (HASHES // RANGES), return_index=True)
+        offsets = pa.array(np.append(cuts, len(hashes)), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(x, pa.int32())) for x in (hashes % (HASHES // RANGES), counts)]
+        return pa.RecordBatch.from_arrays([pa.array(ranges, pa.int32()), *lists], ["range", "hashes", "counts"])
+
     def stripes(self, sizes: Sequence[int], known: np.ndarray | None, common: np.ndarray) -> pa.RecordBatch:
         """Counts of all phrases of the given sizes, by prefix: up to two words, and fewer than the shortest phrase has.
 
-        `common` holds the checksums of very common words.
+        `known` marks the phrases of up to three words that count, `common` holds the hashes of very common prefixes.
         """
         prefix = min(sizes[0] - 1, 2)
-        found = [self.phrases(size, self.starts(size, known, prefix)) for size in sizes]
+        found = [self.phrases(size, self.starts(size, known, min(size, 3))) for size in sizes]
         at, counts = (np.concatenate(x) for x in zip(*found, strict=True))
         nexts = pa.concat_arrays([self._joined(first + prefix, size - prefix) for size, (first, _) in zip(sizes, found, strict=True)])
-        stripe, spread, is_common = self.langs[at], np.ones(len(at), bool), np.isin(self.sums, common)
+        stripe = self.langs[at]
         for i in range(prefix):
             stripe = stripe * len(self.words) + self.tokens[at + i]
-            spread &= is_common[self.tokens[at + i]]
+        spread = np.isin(self.hashes(prefix, at), common) if prefix else np.ones(len(at), bool)
         part = np.where(spread, self.sums[self.tokens[at + prefix]] % PARTS, 0)
         order = np.argsort(stripe * PARTS + part)
         at, part = at[order], part[order]
@@ -150,44 +166,64 @@ def merge_stripes(batches: Iterator[pa.RecordBatch], least: int, together: int =
         yield rows(merged(waiting))
 
 
-def _marked(phrases: DataFrame, words: int) -> np.ndarray:
-    """The table of bits in which `phrases` (lang, phrase) of so many words are marked."""
-    sums = (F.lit(w) * F.crc32(F.split("phrase", " ")[i]) for i, w in zip(range(words), _WEIGHTS, strict=False))
-    return bit_table(phrases.select(F.crc32("lang") + sum(sums)))
+def frequent_hashes(texts: DataFrame, words: int, known: np.ndarray, least: int) -> DataFrame:
+    """(hash, count) of the hashes that phrases of so many words have `least` times or more in `texts` (text, lang)."""
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+
+    def start():
+        return lambda batch, texts: Corpus(texts, batch.column("lang")).hash_counts(words, shared.value)
+
+    def added(table: pa.Table) -> pa.Table:
+        hashes, counts = (table[c].combine_chunks().flatten().to_numpy() for c in ("hashes", "counts"))
+        group, found = pd.factorize(hashes)
+        totals = np.bincount(group, counts, len(found)).astype(np.int64)
+        kept = totals >= least
+        return pa.table({"hash": found[kept].astype(np.int64) + table["range"][0].as_py() * (HASHES // RANGES), "count": totals[kept]})
+
+    counted = rows_from_text(texts, "range int, hashes array<int>, counts array<int>", start, columns=["lang"], slice_bytes=STRIPE_BYTES)
+    return counted.groupBy("range").applyInArrow(added, "hash bigint, count bigint")
 
 
 def merged_stripes(docs: DataFrame, least: int, longest: int, text: str, lang: str) -> DataFrame:
     """Rows of (lang, prefix, total, nexts, counts): merged stripes with what follows their prefix `least` times or more.
 
-    `total` counts all that follows; for the empty prefix, those are the words of the texts.
+    For the empty prefix, `total` counts all words of the texts.
     """
     spark = docs.sparkSession
-    folder, paths = run_dir(spark, "phrases"), []
+    folder = run_dir(spark, "phrases")
     texts = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
-    known, common = None, np.zeros(0, np.int64)
-    parts = F.split("stripe", "\n", 3)
 
-    for sizes in ([1], [2], list(range(3, longest + 1))):
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        with shuffles_freed(spark):
+            rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def merged(groups: list[Sequence[int]], known: np.ndarray | None, common: np.ndarray) -> DataFrame:
         shared = spark.sparkContext.broadcast((known, common))
 
-        def start(sizes=sizes, shared=shared):
-            return lambda batch, texts: Corpus(texts, batch.column("lang")).stripes(sizes, *shared.value)
+        def start():
+            def work(batch: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
+                corpus = Corpus(texts, batch.column("lang"))
+                return pa.concat_batches([corpus.stripes(sizes, *shared.value) for sizes in groups])
 
-        schema = "stripe string, nexts string, counts array<int>"
+            return work
+
+        schema, parts = "stripe string, nexts string, counts array<int>", F.split("stripe", "\n", 3)
         stripes = rows_from_text(texts, schema, start, columns=["lang"], slice_bytes=STRIPE_BYTES).repartition("stripe").sortWithinPartitions("stripe")
-        merged = stripes.mapInArrow(lambda batches: merge_stripes(batches, least), "stripe string, total bigint, nexts array<string>, counts array<bigint>")
-        merged = merged.select(parts[2].alias("lang"), parts[1].alias("prefix"), "total", "nexts", "counts")
-        paths.append(f"{folder}/{sizes[0]}")
-        with shuffles_freed(spark):
-            merged.where("size(nexts) > 0 or prefix = ''").write.parquet(paths[-1])
-        if sizes[0] < 3:
-            merged = spark.read.parquet(paths[-1])
-            known = _marked(phrases_of(merged), sizes[0])
-        if sizes[0] == 1:
-            all_words = merged.agg(F.sum("total")).first()[0] or 0
-            often = phrases_of(merged).where(F.col("a") * 1000 >= all_words)
-            common = np.array([r[0] for r in often.select(F.crc32("phrase")).distinct().collect()], np.int64)  # a thousand at most
-    return spark.read.parquet(*paths)
+        rows = stripes.mapInArrow(lambda batches: merge_stripes(batches, least), "stripe string, total bigint, nexts array<string>, counts array<bigint>")
+        return rows.select(parts[2].alias("lang"), parts[1].alias("prefix"), "total", "nexts", "counts").where("size(nexts) > 0 or prefix = ''")
+
+    words = stored(merged([[1]], None, np.zeros(0, np.int64)), "words")
+    all_words = words.agg(F.sum("total")).first()[0] or 0
+    word_hash = F.pmod(F.crc32("lang") + _WEIGHTS[0] * F.crc32("phrase"), F.lit(HASHES))
+    frequent = [phrases_of(words).select(word_hash.alias("hash"), F.col("a").alias("count"))]
+    for size in range(2, min(longest, 3) + 1):
+        frequent.append(stored(frequent_hashes(texts, size, bit_table(frequent[-1].select("hash")), least), f"hashes{size}"))
+    often = frequent[0].union(frequent[1]).where(F.col("count") * 1000 >= all_words)
+    common = np.array([r[0] for r in often.select("hash").distinct().collect()], np.int64)  # two thousand at most
+    known = bit_table(reduce(DataFrame.union, frequent[1:]).select("hash"))
+    groups = [sizes for sizes in ([2], range(3, longest + 1)) if sizes]
+    return words.union(stored(merged(groups, known, common), "phrases"))
 
 
 def phrases_of(stripes: DataFrame) -> DataFrame:

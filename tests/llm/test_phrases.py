@@ -53,6 +53,25 @@ def test_collocations_equal_plain_counts(spark, rows, least, longest, monkeypatc
     assert set(got) == plain_collocations(rows, least, longest)
 
 
+def test_stripes_hold_only_phrases_that_can_be_frequent(spark, monkeypatch):
+    made, rows_from_text = [], phrases.rows_from_text
+
+    def watched(docs, schema, *args, **kwargs):
+        rows = rows_from_text(docs, schema, *args, **kwargs)
+        if "stripe" in schema:
+            made.extend(r["stripe"].split("\n")[1] for r in rows.select("stripe").collect())
+        return rows
+
+    monkeypatch.setattr(phrases, "rows_from_text", watched)
+    words = [f"w{i}" for i in range(40)]  # each is frequent, as are the pairs of neighbours, but few other pairs and no three words
+    texts = [f"{a} {b}." for a in words for b in words] + [f"{a} {b}. " * 50 for a, b in zip(words, words[1:], strict=False)]
+    texts += [f"{a} {b} {c}." for a, b, c in zip(words, words[1:], words[2:], strict=False)]
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string").coalesce(1)
+    found = phrases.collocations(docs, least=50).collect()
+    assert {r["phrase"] for r in found} == {f"{a} {b}" for a, b in zip(words, words[1:], strict=False)}
+    assert {p for p in made if p} == set(words[:-1])
+
+
 def test_stripes_merge_across_batches():
     import pyarrow as pa
 
