@@ -1,7 +1,8 @@
 """Collocations: phrases whose words occur together more often than apart.
 
 Every prefix keeps a stripe, the counts of what follows it. Tasks build stripes
-from whole texts, and equal prefixes merge theirs element by element. A merged
+from whole texts, adding up the counts of all their texts before they send them, and
+equal prefixes merge theirs element by element. A merged
 stripe gives the counts of all extensions of its prefix and their total; the
 largest ones tell which phrases only ever occur inside a longer one. A phrase can
 only be frequent if all shorter phrases in it are, and if its hash is. So phrases of
@@ -35,7 +36,7 @@ from carbonstar.sources.workspace import run_dir, shuffles_freed
 
 #: Stripes with a very common prefix are kept in this many parts.
 PARTS = 64
-#: Text bytes from which a task builds one set of stripes.
+#: Text bytes that a task counts at once.
 STRIPE_BYTES = 12_000_000
 #: Number of different hashes, and of the ranges of them that are counted together.
 HASHES, RANGES = 1 << 32, 1024
@@ -101,30 +102,20 @@ class Corpus:
         lists = [pa.ListArray.from_arrays(offsets, pa.array(x, pa.int32())) for x in (hashes % (HASHES // RANGES), counts)]
         return pa.RecordBatch.from_arrays([pa.array(ranges, pa.int32()), *lists], ["range", "hashes", "counts"])
 
-    def stripes(self, sizes: Sequence[int], known: np.ndarray | None, common: np.ndarray) -> pa.RecordBatch:
-        """Counts of all phrases of the given sizes, by prefix: up to two words, and fewer than the shortest phrase has.
+    def counts(self, sizes: Sequence[int], known: np.ndarray | None, common: np.ndarray) -> pa.Table:
+        """Rows of (stripe, next, count) for all phrases of the given sizes.
 
+        The prefix in a stripe's name has up to two words, and fewer than the shortest phrase.
         `known` marks the phrases of up to three words that count, `common` holds the hashes of very common prefixes.
         """
         prefix = min(sizes[0] - 1, 2)
         found = [self.phrases(size, self.starts(size, known, min(size, 3))) for size in sizes]
         at, counts = (np.concatenate(x) for x in zip(*found, strict=True))
         nexts = pa.concat_arrays([self._joined(first + prefix, size - prefix) for size, (first, _) in zip(sizes, found, strict=True)])
-        stripe = self.langs[at]
-        for i in range(prefix):
-            stripe = stripe * len(self.words) + self.tokens[at + i]
         spread = np.isin(self.hashes(prefix, at), common) if prefix else np.ones(len(at), bool)
         part = np.where(spread, self.sums[self.tokens[at + prefix]] % PARTS, 0)
-        order = np.argsort(stripe * PARTS + part)
-        at, part = at[order], part[order]
-        cuts = np.flatnonzero(np.diff((stripe * PARTS)[order] + part, prepend=-1))
-        offsets = pa.array(np.append(cuts, len(at)), pa.int32())
-        name = [pa.array(part[cuts]).cast(pa.string()), self._joined(at[cuts], prefix), self.lang_names.take(pa.array(self.langs[at[cuts]]))]
-        return pa.RecordBatch.from_arrays([
-            pc.binary_join_element_wise(*name, "\n"),
-            pc.binary_join(pa.ListArray.from_arrays(offsets, nexts.take(pa.array(order))), "\n"),
-            pa.ListArray.from_arrays(offsets, pa.array(counts[order], pa.int32())),
-        ], ["stripe", "nexts", "counts"])
+        name = [pa.array(part).cast(pa.string()), self._joined(at, prefix), self.lang_names.take(pa.array(self.langs[at]))]
+        return pa.table({"stripe": pc.binary_join_element_wise(*name, "\n"), "next": nexts, "count": counts.astype(np.int64)})
 
     def _joined(self, at: np.ndarray, words: int) -> pa.Array:
         """The phrases of so many words that start at `at`, as text."""
@@ -132,38 +123,61 @@ class Corpus:
         return pc.binary_join_element_wise(*parts, " ") if parts else pa.array([""] * len(at), pa.string())
 
 
-def merge_stripes(batches: Iterator[pa.RecordBatch], least: int, together: int = 500_000) -> Iterator[pa.RecordBatch]:
-    """Add up equal stripes, which arrive one after another; words below `least` go after that."""
+def added(tables: list[pa.Table]) -> pa.Table:
+    """Rows of (stripe, next, count), with the counts of equal ones added up."""
+    return pa.concat_tables(tables).group_by(["stripe", "next"], use_threads=False).aggregate([("count", "sum")]).rename_columns(["stripe", "next", "count"])
+
+
+def by_stripe(table: pa.Table, least: int = 0) -> pa.RecordBatch:
+    """One row per stripe, with the total of its counts; words below `least` go after that."""
+    stripes = table["stripe"].combine_chunks().dictionary_encode()
+    code, counts = stripes.indices.to_numpy(), table["count"].to_numpy()
+    totals = np.bincount(code, counts, len(stripes.dictionary)).astype(np.int64)
+    kept = np.flatnonzero(counts >= least)
+    kept = kept[np.argsort(code[kept], kind="stable")]
+    offsets = pa.array(np.searchsorted(code[kept], np.arange(len(totals) + 1)), pa.int32())
+    of = table.select(["next", "count"]).take(pa.array(kept)).combine_chunks()
+    lists = [pa.ListArray.from_arrays(offsets, of[c].combine_chunks()) for c in ("next", "count")]
+    return pa.RecordBatch.from_arrays([stripes.dictionary, pa.array(totals), *lists], ["stripe", "total", "nexts", "counts"])
+
+
+def task_stripes(counted: Iterator[pa.Table], together: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """The stripes of a task, which adds up what it counted in its texts as long as that gives few rows."""
 
-    def merged(waiting: list[pa.Table]) -> pa.Table:
-        return pa.concat_tables(waiting).group_by(["stripe", "next"], use_threads=False).aggregate([("count", "sum")]).rename_columns(["stripe", "next", "count"])
+    def sent(table: pa.Table) -> pa.RecordBatch:
+        rows = by_stripe(table)
+        return pa.RecordBatch.from_arrays([rows["stripe"], pc.binary_join(rows["nexts"], "\n"), rows["counts"]], ["stripe", "nexts", "counts"])
 
-    def rows(table: pa.Table) -> pa.RecordBatch:
-        stripes = table["stripe"].combine_chunks().dictionary_encode()
-        code, counts = stripes.indices.to_numpy(), table["count"].to_numpy()
-        totals = np.bincount(code, counts, len(stripes.dictionary)).astype(np.int64)
-        kept = np.flatnonzero(counts >= least)
-        kept = kept[np.argsort(code[kept], kind="stable")]
-        offsets = pa.array(np.searchsorted(code[kept], np.arange(len(totals) + 1)), pa.int32())
-        of = table.select(["next", "count"]).take(pa.array(kept)).combine_chunks()
-        lists = [pa.ListArray.from_arrays(offsets, of[c].combine_chunks()) for c in ("next", "count")]
-        return pa.RecordBatch.from_arrays([stripes.dictionary, pa.array(totals), *lists], ["stripe", "total", "nexts", "counts"])
+    waiting, size = [], 0
+    for table in counted:
+        waiting.append(table)
+        size += table.num_rows
+        if size > together:
+            waiting = [added(waiting)]
+            size = waiting[0].num_rows
+            if size > together // 2:
+                yield sent(waiting[0])
+                waiting, size = [], 0
+    if waiting:
+        yield sent(added(waiting))
 
+
+def merge_stripes(batches: Iterator[pa.RecordBatch], least: int, together: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """Add up equal stripes, which arrive one after another; words below `least` go after that."""
     waiting, size = [], 0
     for batch in batches:
         if batch.num_rows:
             parents = pc.list_parent_indices(batch.column("counts"))
             nexts = pc.split_pattern(batch.column("nexts"), "\n").flatten()
-            columns = [batch.column("stripe").take(parents), nexts, batch.column("counts").flatten().cast(pa.int64())]
-            waiting.append(pa.table(columns, ["stripe", "next", "count"]))
+            waiting.append(pa.table([batch.column("stripe").take(parents), nexts, batch.column("counts").flatten()], ["stripe", "next", "count"]))
             size += len(parents)
         if size > together:
-            table = merged(waiting)
+            table = added(waiting)
             last = pc.equal(table["stripe"], batch.column("stripe")[-1])
-            yield rows(table.filter(pc.invert(last)))
+            yield by_stripe(table.filter(pc.invert(last)), least)
             waiting, size = [table.filter(last)], 0
     if waiting:
-        yield rows(merged(waiting))
+        yield by_stripe(added(waiting), least)
 
 
 def frequent_hashes(texts: DataFrame, words: int, known: np.ndarray, least: int) -> DataFrame:
@@ -173,7 +187,7 @@ def frequent_hashes(texts: DataFrame, words: int, known: np.ndarray, least: int)
     def start():
         return lambda batch, texts: Corpus(texts, batch.column("lang")).hash_counts(words, shared.value)
 
-    def added(table: pa.Table) -> pa.Table:
+    def frequent(table: pa.Table) -> pa.Table:
         hashes, counts = (table[c].combine_chunks().flatten().to_numpy() for c in ("hashes", "counts"))
         group, found = pd.factorize(hashes)
         totals = np.bincount(group, counts, len(found)).astype(np.int64)
@@ -181,7 +195,7 @@ def frequent_hashes(texts: DataFrame, words: int, known: np.ndarray, least: int)
         return pa.table({"hash": found[kept].astype(np.int64) + table["range"][0].as_py() * (HASHES // RANGES), "count": totals[kept]})
 
     counted = rows_from_text(texts, "range int, hashes array<int>, counts array<int>", start, columns=["lang"], slice_bytes=STRIPE_BYTES)
-    return counted.groupBy("range").applyInArrow(added, "hash bigint, count bigint")
+    return counted.groupBy("range").applyInArrow(frequent, "hash bigint, count bigint")
 
 
 def merged_stripes(docs: DataFrame, least: int, longest: int, text: str, lang: str) -> DataFrame:
@@ -202,14 +216,15 @@ def merged_stripes(docs: DataFrame, least: int, longest: int, text: str, lang: s
         shared = spark.sparkContext.broadcast((known, common))
 
         def start():
-            def work(batch: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
+            def work(batch: pa.RecordBatch, texts: list[str]) -> pa.Table:
                 corpus = Corpus(texts, batch.column("lang"))
-                return pa.concat_batches([corpus.stripes(sizes, *shared.value) for sizes in groups])
+                return pa.concat_tables([corpus.counts(sizes, *shared.value) for sizes in groups])
 
             return work
 
-        schema, parts = "stripe string, nexts string, counts array<int>", F.split("stripe", "\n", 3)
-        stripes = rows_from_text(texts, schema, start, columns=["lang"], slice_bytes=STRIPE_BYTES).repartition("stripe").sortWithinPartitions("stripe")
+        schema, parts = "stripe string, nexts string, counts array<bigint>", F.split("stripe", "\n", 3)
+        stripes = rows_from_text(texts, schema, start, columns=["lang"], slice_bytes=STRIPE_BYTES, combine=task_stripes)
+        stripes = stripes.repartition("stripe").sortWithinPartitions("stripe")
         rows = stripes.mapInArrow(lambda batches: merge_stripes(batches, least), "stripe string, total bigint, nexts array<string>, counts array<bigint>")
         return rows.select(parts[2].alias("lang"), parts[1].alias("prefix"), "total", "nexts", "counts").where("size(nexts) > 0 or prefix = ''")
 

@@ -117,10 +117,14 @@ def rows_from_text(
     columns: Sequence[str] = (),
     text: str = "text",
     slice_bytes: int = SLICE_BYTES,
+    combine: Callable[[Iterator], Iterator[pa.RecordBatch]] = iter,
 ) -> DataFrame:
-    """Any number of rows from each slice of texts; `start` as in `add_from_text`."""
+    """Any number of rows from each slice of texts; `start` as in `add_from_text`.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    `combine` turns all that the slices of a task gave into its rows.
+    """
+
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator:
         work = start()
         for batch in batches:
             for part in slices(batch, text, slice_bytes):
@@ -128,4 +132,7 @@ def rows_from_text(
                 if out is not None and out.num_rows:
                     yield out
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return combine(made(batches))
+
     return docs.select(*dict.fromkeys([*columns, text])).mapInArrow(run, schema)

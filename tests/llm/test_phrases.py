@@ -72,6 +72,32 @@ def test_stripes_hold_only_phrases_that_can_be_frequent(spark, monkeypatch):
     assert {p for p in made if p} == set(words[:-1])
 
 
+def test_a_task_sends_each_stripe_once(spark, monkeypatch):
+    made, rows_from_text = [], phrases.rows_from_text
+
+    def watched(docs, schema, *args, **kwargs):
+        rows = rows_from_text(docs, schema, *args, **kwargs)
+        if "stripe" in schema:
+            made.append([r["stripe"] for r in rows.select("stripe").collect()])
+        return rows
+
+    monkeypatch.setattr(phrases, "rows_from_text", watched)
+    monkeypatch.setattr(phrases, "STRIPE_BYTES", 100)  # so that the task counts its texts in many parts
+    docs = spark.createDataFrame([("new york city. a b", "en")] * 200, "text string, lang string").coalesce(1)
+    found = phrases.collocations(docs, least=100).collect()
+    assert {(r["phrase"], r["a"]) for r in found} == {("new york city", 200), ("a b", 200)}
+    assert len(made) == 2
+    assert all(len(stripes) == len(set(stripes)) for stripes in made)
+
+
+def test_tasks_send_stripes_before_they_hold_too_many():
+    import pyarrow as pa
+
+    counted = [pa.table({"stripe": ["1", "2"], "next": ["x", n], "count": [1, 2]}) for n in "yyyzuvw"]
+    sent = [{r["stripe"]: dict(zip(r["nexts"].split("\n"), r["counts"], strict=True)) for r in b.to_pylist()} for b in phrases.task_stripes(iter(counted), together=5)]
+    assert sent == [{"1": {"x": 5}, "2": {"y": 6, "z": 2, "u": 2}}, {"1": {"x": 2}, "2": {"v": 2, "w": 2}}]
+
+
 def test_stripes_merge_across_batches():
     import pyarrow as pa
 
